@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if hasattr(v, "isoformat"):
         return str(pd.Timestamp(v))
     if isinstance(v, (list, tuple)):
@@ -45,7 +45,11 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    def key(t):
+        exact = tuple((x is None, str(x)) for x in t if not isinstance(x, float))
+        approx = tuple((x is None, round(x, 4) if isinstance(x, float) else 0) for x in t if isinstance(x, float) or x is None)
+        return exact + approx
+    return sorted(out, key=key)
 
 
 def assert_same_rows(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None:
