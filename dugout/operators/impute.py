@@ -96,7 +96,15 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = MEDIAN_SKE
 
 
 def fill_with_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace NULLs of each column by the interpolated median of its non-null values."""
+    """Replace NULLs of each column by the interpolated median of its non-null values.
+
+    A first aggregation counts the NULLs of every column (one small row read by the driver);
+    medians are computed only for the columns that have any.
+    """
     if not cols:
         return df
-    return _fill_from_row(df, exact_medians(df, cols), cols, "_med_")
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    needed = [c for c in cols if nulls[c]]
+    if not needed:
+        return df
+    return _fill_from_row(df, exact_medians(df, needed), needed, "_med_")
