@@ -31,6 +31,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return v + 0.0
     if hasattr(v, "isoformat"):
         return str(pd.Timestamp(v))
@@ -45,10 +47,17 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x) for x in rec))
+    def cell(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, bool):
+            return (1, str(x))
+        if isinstance(x, (int, float)):
+            return (2, round(float(x), 4))
+        return (3, str(x))
+
     def key(t):
-        exact = tuple((x is None, str(x)) for x in t if not isinstance(x, float))
-        approx = tuple((x is None, round(x, 4) if isinstance(x, float) else 0) for x in t if isinstance(x, float) or x is None)
-        return exact + approx
+        return tuple(cell(x) for x in t)
     return sorted(out, key=key)
 
 
@@ -61,7 +70,9 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for ra, rb in zip(a, b):
         for col, x, y in zip(cols, ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
+            numeric = (int, float)
+            if isinstance(x, numeric) and isinstance(y, numeric) and not isinstance(x, bool) \
+                    and not isinstance(y, bool):
                 assert abs(x - y) <= tol * max(1.0, abs(y)), (col, ra, rb)
             else:
                 assert x == y, (col, ra, rb)
