@@ -77,7 +77,11 @@ def build_game_index(schedule: DataFrame) -> DataFrame:
     A game whose first published copy has no score yields no row, even when a later copy has
     one: the first copy is authoritative.
     """
-    first = first_game_records(schedule)
+    return index_from_first_records(first_game_records(schedule))
+
+
+def index_from_first_records(first: DataFrame) -> DataFrame:
+    """Game index rows from the first schedule record of each game (unscored ones dropped)."""
     games = first.where(F.col("homeScore").isNotNull() & F.col("awayScore").isNotNull())
     games = games.select(
         "game_id",

@@ -3,8 +3,9 @@
 * ``pending_extracts``: raw files that are wanted but not landed (or landed broken), so a
   fetcher can resume after a stop.
 * ``player_log_upsert``: a persistent table of the latest fetch of every player game entry,
-  merged batch by batch; a batch log makes reruns neither lose nor repeat a batch, and the
-  merge itself (keep the greatest fetch) gives the same table for any batch order or repeats.
+  merged batch by batch (``dugout.sources.keyed_table``); a batch log makes reruns neither lose
+  nor repeat a batch, and the merge itself (keep the greatest fetch) gives the same table for any
+  batch order or repeats.
 * ``log_validation``: count-rule checks on raw entries, with a quarantine of failing rows.
 """
 
@@ -15,10 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from dugout.plans.base import REGULAR_SEASON, last_by, player_id_of_file
 from dugout.session import work_path
+from dugout.sources.keyed_table import KeyedTable
 from dugout.sources.tables import read_raw
 
 # Seasons and team-batting periods a complete landing holds.
@@ -57,58 +58,28 @@ def pending_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Persistent latest-fetch table
 
-class PlayerLogTable:
-    """A Parquet table of the latest fetch per (file_name, game_key), merged batch by batch.
+ENTRY_KEYS = ["file_name", "game_key"]
 
-    Layout under ``root``: ``data/v<N>`` holds version N of the table and ``log`` is an
-    append-only Parquet table of (batch_id, version). A batch is applied by writing the merged
-    table as the next version and then appending its log row; a batch already in the log is
-    skipped. A crash between the two steps leaves an unlogged version that the rerun overwrites.
+
+def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Latest fetch per (file_name, game_key) over a stored table and a new batch.
+
+    Keeping the greatest fetch is associative, commutative and idempotent, so any batching,
+    arrival order or repeated batch gives the same table.
     """
+    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
+    payload = [c for c in rows.columns if c not in ENTRY_KEYS]
+    return last_by(rows, ENTRY_KEYS, ["fetched_at"], payload).select(*rows.columns)
+
+
+def player_log_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The persistent latest-fetch table of player game entries stored under ``root``."""
+    return KeyedTable(spark, root, ENTRY_KEYS)
+
 
-    KEYS = ["file_name", "game_key"]
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except AnalysisException:
-            return None
-
-    def applied(self) -> set[str]:
-        log = self._log()
-        return set() if log is None else {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
-
-    def version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        row = log.agg(F.max("version").alias("v")).first()
-        return int(row["v"] or 0)
-
-    def current(self) -> DataFrame | None:
-        v = self.version()
-        return None if v == 0 else self.spark.read.parquet(f"{self.root}/data/v{v}")
-
-    @staticmethod
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        """Latest fetch per key over the current table and the batch (repeats collapse)."""
-        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        payload = [c for c in rows.columns if c not in PlayerLogTable.KEYS]
-        return last_by(rows, PlayerLogTable.KEYS, ["fetched_at"], payload).select(*rows.columns)
-
-    def apply(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge one batch; returns False when the batch was applied before."""
-        if batch_id in self.applied():
-            return False
-        nxt = self.version() + 1
-        merged = self.merge(self.current(), batch)
-        merged.write.mode("overwrite").parquet(f"{self.root}/data/v{nxt}")
-        self.spark.createDataFrame([(batch_id, nxt)], "batch_id string, version int") \
-            .write.mode("append").parquet(f"{self.root}/log")
-        return True
+def apply_entry_batch(table: KeyedTable, batch_id: str, batch: DataFrame) -> bool:
+    """Merge one batch of fetched entries into the table (skipped if already applied)."""
+    return table.apply(batch_id, lambda current: merge_latest(current, batch))
 
 
 def fetch_month_batches(entries: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -123,9 +94,9 @@ UPSERT_COLUMNS = ["file_name", "game_key", "player_id", "fetched_at", "battingOr
 
 def player_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched entries into a fresh persistent table, one fetch month per batch."""
-    table = PlayerLogTable(spark, work_path(spark, f"dugout-player-log-{uuid.uuid4().hex}"))
+    table = player_log_table(spark, work_path(spark, f"dugout-player-log-{uuid.uuid4().hex}"))
     for batch_id, batch in fetch_month_batches(read_raw(spark, data_dir, "player_day_entries")):
-        table.apply(batch_id, batch)
+        apply_entry_batch(table, batch_id, batch)
     current = table.current()
     if current is None:
         current = read_raw(spark, data_dir, "player_day_entries").limit(0)
