@@ -26,6 +26,11 @@ from dugout.operators.matchup import home_minus_away
 from dugout.operators.quality import most_missing
 from dugout.operators.splits import time_split, walk_forward_folds
 from dugout.plans import base, lineup, pregame, priors, results
+from dugout.plans.base import GAME_INDEX_SQL
+from dugout.plans.lineup import (BATTERY_FEATURES_SQL, LINEUP_FEATURES_SQL, ORDER_FIT_FEATURES_SQL,
+                                 POSITION_FIT_FEATURES_SQL)
+from dugout.plans.pregame import BULLPEN_FEATURES_SQL, STARTER_FEATURES_SQL, TEAM_BATTING_FEATURES_SQL
+from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.session import work_path
 from dugout.sources.tables import read_raw, read_table, write_table
 
@@ -296,3 +301,40 @@ def build_team_game_feature_table(fs: FeatureSet) -> DataFrame:
 def team_game_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per game and team with all per-team features."""
     return build_team_game_feature_table(FeatureSet(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+def _side_diffs_sql(alias_home: str, alias_away: str, cols: Sequence[str]) -> str:
+    return ", ".join(f"CAST({alias_home}.{c} AS DOUBLE) - CAST({alias_away}.{c} AS DOUBLE) AS {c}_diff" for c in cols)
+
+
+PHASE1_DATASET_SQL = f"""
+WITH g AS ({GAME_INDEX_SQL}), s AS ({STARTER_FEATURES_SQL}), b AS ({BULLPEN_FEATURES_SQL}),
+     t AS ({TEAM_BATTING_FEATURES_SQL})
+SELECT g.game_id, g.date, g.season AS year, g.home_team, g.away_team, g.target_home_win,
+       {_side_diffs_sql("hs", "aws", STARTER_DIFFS)}, {_side_diffs_sql("hb", "ab", BULLPEN_DIFFS)},
+       {_side_diffs_sql("ht", "at", BATTING_DIFFS)}
+FROM g
+LEFT JOIN s hs ON hs.game_id = g.game_id AND hs.team_code = g.home_team
+LEFT JOIN s aws ON aws.game_id = g.game_id AND aws.team_code = g.away_team
+LEFT JOIN b hb ON hb.game_id = g.game_id AND hb.team_code = g.home_team
+LEFT JOIN b ab ON ab.game_id = g.game_id AND ab.team_code = g.away_team
+LEFT JOIN t ht ON ht.game_id = g.game_id AND ht.team_code = g.home_team
+LEFT JOIN t at ON at.game_id = g.game_id AND at.team_code = g.away_team
+"""
+
+TEAM_GAME_FEATURE_TABLE_SQL = f"""
+SELECT r.game_id, r.team_code, s.sp_weighted_era, s.sp_rest_days, b.bullpen_era_weighted, b.bullpen_np_3d,
+       t.team_ops_weighted, l.lineup_weighted_ops, o.team_order_fit_ops_score, p.team_position_fit_ops_score,
+       y.battery_synergy_era
+FROM ({TEAM_GAME_RESULTS_SQL}) r
+LEFT JOIN ({STARTER_FEATURES_SQL}) s ON s.game_id = r.game_id AND s.team_code = r.team_code
+LEFT JOIN ({BULLPEN_FEATURES_SQL}) b ON b.game_id = r.game_id AND b.team_code = r.team_code
+LEFT JOIN ({TEAM_BATTING_FEATURES_SQL}) t ON t.game_id = r.game_id AND t.team_code = r.team_code
+LEFT JOIN ({LINEUP_FEATURES_SQL}) l ON l.game_id = r.game_id AND l.team_code = r.team_code
+LEFT JOIN ({ORDER_FIT_FEATURES_SQL}) o ON o.game_id = r.game_id AND o.team_code = r.team_code
+LEFT JOIN ({POSITION_FIT_FEATURES_SQL}) p ON p.game_id = r.game_id AND p.team_code = r.team_code
+LEFT JOIN ({BATTERY_FEATURES_SQL}) y ON y.game_id = r.game_id AND y.team_code = r.team_code
+"""

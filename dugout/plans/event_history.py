@@ -14,8 +14,16 @@ from dugout.operators import history as H
 from dugout.operators.splits import time_split
 from dugout.sources.tables import read_raw
 
-EVENT_ORDER = [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("value").asc_nulls_first()]
-ID_ORDER = [F.col("event_id").asc_nulls_last(), F.col("ts").asc_nulls_last(), F.col("value").asc_nulls_first()]
+
+
+def event_order() -> list[F.Column]:
+    """Within a user: timestamp (nulls last), event id, value (nulls first)."""
+    return [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("value").asc_nulls_first()]
+
+
+def id_order() -> list[F.Column]:
+    """Within a user: event id, timestamp (nulls last), value (nulls first)."""
+    return [F.col("event_id").asc_nulls_last(), F.col("ts").asc_nulls_last(), F.col("value").asc_nulls_first()]
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +36,7 @@ def _day_block() -> F.Column:
 
 def build_events_prior_ewma(events: DataFrame, span: float = 10.0) -> DataFrame:
     """Per user, exponentially weighted mean of earlier non-null values (newest weighted most)."""
-    out = H.prior_ewma(events, ["user_id"], EVENT_ORDER, _day_block(), F.col("value"), "ewma", span=span)
+    out = H.prior_ewma(events, ["user_id"], event_order(), _day_block(), F.col("value"), "ewma", span=span)
     return out.select("event_id", "user_id", "ts", "value", "ewma")
 
 
@@ -39,7 +47,7 @@ def events_prior_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_events_trailing_days_load(events: DataFrame, days: int = 3) -> DataFrame:
     """Per user, previous-row values summed over rows of the last ``days`` days up to this row."""
     rows = events.withColumn("_d", F.to_date("ts"))
-    out = H.trailing_days_load(rows, ["user_id"], EVENT_ORDER, "_d", F.col("value"), "load", days=days)
+    out = H.trailing_days_load(rows, ["user_id"], event_order(), "_d", F.col("value"), "load", days=days)
     return out.select("event_id", "user_id", "ts", "value", "load")
 
 
@@ -49,7 +57,7 @@ def events_trailing_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_smoothed_rate(events: DataFrame) -> DataFrame:
     """Per user and event type, smoothed share of earlier events with a positive value."""
-    out = H.smoothed_rate(events, ["user_id", "event_type"], EVENT_ORDER, _day_block(),
+    out = H.smoothed_rate(events, ["user_id", "event_type"], event_order(), _day_block(),
                           F.when(F.col("value") > 0, F.lit(1)).otherwise(F.lit(0)), "rate")
     return out.select("event_id", "user_id", "event_type", "ts", "rate")
 
@@ -60,8 +68,8 @@ def events_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_prior_mean(events: DataFrame, min_obs: int = 5) -> DataFrame:
     """Per user, mean of earlier non-null values once at least ``min_obs`` exist; earlier row count."""
-    rows = H.prior_totals(events, ["user_id"], EVENT_ORDER, _day_block(), {"prior_count": F.lit(1)})
-    rows = H.prior_means(rows, ["user_id"], EVENT_ORDER, _day_block(), {"prior_mean": F.col("value")}, min_obs=min_obs)
+    rows = H.prior_totals(events, ["user_id"], event_order(), _day_block(), {"prior_count": F.lit(1)})
+    rows = H.prior_means(rows, ["user_id"], event_order(), _day_block(), {"prior_mean": F.col("value")}, min_obs=min_obs)
     return rows.select("event_id", "user_id", "ts", F.col("prior_count").cast("int"), "prior_mean")
 
 
@@ -72,7 +80,7 @@ def events_prior_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_events_trailing_sum(events: DataFrame, rows_back: int = 10) -> DataFrame:
     """Per user in id order, sum of non-null values of the previous ``rows_back`` rows."""
     block = H.number_block(F.col("event_id"), 1000)
-    rows = H.with_position(events, ["user_id"], ID_ORDER, block, "_pos")
+    rows = H.with_position(events, ["user_id"], id_order(), block, "_pos")
     rows = H.trailing(rows, ["user_id"], "_pos", {"trailing10": (rows_back, F.sum("value"))})
     return rows.select("event_id", "user_id", "value", "trailing10")
 
@@ -84,7 +92,7 @@ def events_trailing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_events_gap_days(events: DataFrame) -> DataFrame:
     """Per user, days of rest since the previous event (default 5, clipped to 0..15)."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    out = H.gap_days(rows, ["user_id"], EVENT_ORDER, _day_block(), F.col("ts"), "gap")
+    out = H.gap_days(rows, ["user_id"], event_order(), _day_block(), F.col("ts"), "gap")
     return out.select("event_id", "user_id", "ts", "gap")
 
 

@@ -26,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dugout.operators import history as H
 from dugout.operators.matchup import to_team_rows
-from dugout.plans.base import (REGULAR_SEASON, build_lineups_flat, first_by, index_from_first_records,
+from dugout.plans.base import (GAME_INDEX_SQL, LINEUPS_FLAT_SQL, REGULAR_SEASON, build_lineups_flat, first_by, index_from_first_records,
                                player_id_of_file)
-from dugout.plans.ingest import BROKEN_FILE_BYTES, apply_entry_batch, player_log_table, wanted_files
+from dugout.plans.ingest import PLAYER_LOG_UPSERT_SQL, BROKEN_FILE_BYTES, apply_entry_batch, player_log_table, wanted_files
 from dugout.schemas import RAW_SCHEMAS
 from dugout.session import work_path
 from dugout.sources.keyed_table import KeyedTable
@@ -233,3 +233,12 @@ def live_team_form_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             read_raw(spark, data_dir, "game_schedule").limit(0).withColumn("game_id", F.lit(None).cast("string")),
             ["game_id"], FIRST_RECORD_ORDER, [c for c in RAW_SCHEMAS["game_schedule"].fieldNames()])))
     return current.select(*TEAM_FORM_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): after all input, each stream equals its batch counterpart.
+
+LINEUP_STREAM_INGEST_SQL = f"SELECT {', '.join(STREAM_LINEUP_COLUMNS)} FROM ({LINEUPS_FLAT_SQL}) l"
+PLAYER_LOG_STREAM_UPSERT_SQL = (f"SELECT file_name, game_key, player_id, fetched_at, H, IP "
+                                f"FROM ({PLAYER_LOG_UPSERT_SQL}) u")
+SCHEDULE_STREAM_GAME_INDEX_SQL = f"SELECT {', '.join(STREAM_INDEX_COLUMNS)} FROM ({GAME_INDEX_SQL}) g"
