@@ -315,14 +315,14 @@ WITH g AS ({GAME_INDEX_SQL}), s AS ({STARTER_FEATURES_SQL}), b AS ({BULLPEN_FEAT
      t AS ({TEAM_BATTING_FEATURES_SQL})
 SELECT g.game_id, g.date, g.season AS year, g.home_team, g.away_team, g.target_home_win,
        {_side_diffs_sql("hs", "aws", STARTER_DIFFS)}, {_side_diffs_sql("hb", "ab", BULLPEN_DIFFS)},
-       {_side_diffs_sql("ht", "at", BATTING_DIFFS)}
+       {_side_diffs_sql("hbt", "abt", BATTING_DIFFS)}
 FROM g
 LEFT JOIN s hs ON hs.game_id = g.game_id AND hs.team_code = g.home_team
 LEFT JOIN s aws ON aws.game_id = g.game_id AND aws.team_code = g.away_team
 LEFT JOIN b hb ON hb.game_id = g.game_id AND hb.team_code = g.home_team
 LEFT JOIN b ab ON ab.game_id = g.game_id AND ab.team_code = g.away_team
-LEFT JOIN t ht ON ht.game_id = g.game_id AND ht.team_code = g.home_team
-LEFT JOIN t at ON at.game_id = g.game_id AND at.team_code = g.away_team
+LEFT JOIN t hbt ON hbt.game_id = g.game_id AND hbt.team_code = g.home_team
+LEFT JOIN t abt ON abt.game_id = g.game_id AND abt.team_code = g.away_team
 """
 
 TEAM_GAME_FEATURE_TABLE_SQL = f"""
