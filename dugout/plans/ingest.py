@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dugout.plans.base import REGULAR_SEASON, last_by, player_id_of_file
 from dugout.session import work_path
-from dugout.sources.keyed_table import KeyedTable
+from dugout.sources.keyed_table import MergedTable
 from dugout.sources.tables import read_raw
 
 # Seasons and team-batting periods a complete landing holds.
@@ -72,14 +72,14 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return last_by(rows, ENTRY_KEYS, ["fetched_at"], payload).select(*rows.columns)
 
 
-def player_log_table(spark: SparkSession, root: str) -> KeyedTable:
+def player_log_table(spark: SparkSession, root: str) -> MergedTable:
     """The persistent latest-fetch table of player game entries stored under ``root``."""
-    return KeyedTable(spark, root, ENTRY_KEYS)
+    return MergedTable(spark, root, lambda rows: merge_latest(None, rows))
 
 
-def apply_entry_batch(table: KeyedTable, batch_id: str, batch: DataFrame) -> bool:
+def apply_entry_batch(table: MergedTable, batch_id: str, batch: DataFrame) -> bool:
     """Merge one batch of fetched entries into the table (skipped if already applied)."""
-    return table.apply(batch_id, lambda current: merge_latest(current, batch))
+    return table.apply(batch_id, batch)
 
 
 def fetch_month_batches(entries: DataFrame) -> list[tuple[str, DataFrame]]:

@@ -1,4 +1,9 @@
-"""A persistent keyed Parquet table updated batch by batch, safe to rerun after a stop.
+"""Persistent keyed Parquet tables updated batch by batch, safe to rerun after a stop.
+
+:class:`KeyedTable` rewrites the table per batch (for small tables and arbitrary updates);
+:class:`MergedTable` stores batches as they come and compacts them now and then (for large
+tables merged by an order-independent rule).
+
 
 Layout under ``root``: ``data/v<N>`` holds version N of the table and ``log`` is an append-only
 Parquet table of (batch_id, version). Applying a batch writes the next version and then appends
@@ -64,3 +69,85 @@ class KeyedTable:
         def step(current: DataFrame | None) -> DataFrame:
             return rows if current is None else current.unionByName(rows.select(*current.columns))
         return self.apply(batch_id, step)
+
+
+class MergedTable:
+    """A keyed table kept as its latest compaction plus the batches merged since.
+
+    For merges that can be applied in any grouping (such as "keep the latest fetch per key"),
+    rewriting the whole table per batch makes every batch cost the size of the table. Here a
+    batch costs its own size:
+
+    * ``batches/<batch_id>`` holds each applied batch's rows as received;
+    * ``compactions/c<seq>`` holds ``reduce`` of everything logged before it;
+    * ``log`` is an append-only Parquet table of (seq, kind, name), one row per applied batch or
+      compaction. A folder without a log row is unfinished work and is overwritten on rerun.
+
+    The table is ``reduce`` over the latest compaction and the batches logged after it. Every
+    ``compact_every`` batches that result is written as a new compaction, so a read never merges
+    more than that many batches into the last compaction. A batch id already in the log is
+    skipped, so a restarted job neither loses nor repeats a batch. ``reduce`` must give the same
+    table for any grouping, order or repetition of its input rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 8):
+        self.spark, self.root, self.reduce, self.compact_every = spark, root, reduce, compact_every
+
+    def _entries(self) -> list[tuple[int, str, str]]:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/log").collect()
+        except AnalysisException:
+            return []
+        return sorted((int(r["seq"]), r["kind"], r["name"]) for r in rows)
+
+    def _append_log(self, seq: int, kind: str, name: str) -> None:
+        self.spark.createDataFrame([(seq, kind, name)], "seq long, kind string, name string") \
+            .write.mode("append").parquet(f"{self.root}/log")
+
+    @staticmethod
+    def _pending(entries: list[tuple[int, str, str]]) -> tuple[str | None, list[str]]:
+        last_compaction, batches = None, []
+        for _, kind, name in entries:
+            if kind == "compaction":
+                last_compaction, batches = name, []
+            else:
+                batches.append(name)
+        return last_compaction, batches
+
+    def applied(self) -> set[str]:
+        return {name for _, kind, name in self._entries() if kind == "batch"}
+
+    def current(self) -> DataFrame | None:
+        """The merged table, or None before the first batch."""
+        compaction, batches = self._pending(self._entries())
+        parts = [f"{self.root}/compactions/{compaction}"] if compaction else []
+        parts += [f"{self.root}/batches/{b}" for b in batches]
+        if not parts:
+            return None
+        rows = self.spark.read.parquet(*parts)
+        return rows if (compaction and not batches) else self.reduce(rows)
+
+    def apply(self, batch_id: str, rows: DataFrame) -> bool:
+        """Merge one batch; False if a batch with this id was already applied."""
+        entries = self._entries()
+        if any(kind == "batch" and name == batch_id for _, kind, name in entries):
+            return False
+        rows.write.mode("overwrite").parquet(f"{self.root}/batches/{batch_id}")
+        seq = (entries[-1][0] if entries else 0) + 1
+        self._append_log(seq, "batch", batch_id)
+        entries.append((seq, "batch", batch_id))
+        if len(self._pending(entries)[1]) >= self.compact_every:
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        """Write the merged table as a new compaction (a no-op when nothing is pending)."""
+        entries = self._entries()
+        compaction, batches = self._pending(entries)
+        if not batches:
+            return
+        seq = (entries[-1][0] if entries else 0) + 1
+        name = f"c{seq}"
+        self.current().write.mode("overwrite").parquet(f"{self.root}/compactions/{name}")
+        self._append_log(seq, "compaction", name)
