@@ -82,11 +82,18 @@ def apply_entry_batch(table: MergedTable, batch_id: str, batch: DataFrame) -> bo
     return table.apply(batch_id, batch)
 
 
-def fetch_month_batches(entries: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Cut raw entries into batches by fetch month (every row falls in exactly one batch)."""
-    month = F.date_format("fetched_at", "yyyy-MM")
-    months = sorted(r[0] for r in entries.select(month.alias("m")).distinct().collect())
-    return [(f"fetched-{m}", entries.where(month == m)) for m in months]
+def fetch_month_batches(entries: DataFrame, staging: str) -> list[tuple[str, DataFrame]]:
+    """Cut raw entries into batches by fetch month (every row falls in exactly one batch).
+
+    The entries are written once under ``staging``, partitioned by month, and each batch reads
+    its own partition, so replaying a long history scans the raw table once.
+    """
+    month = F.coalesce(F.date_format("fetched_at", "yyyy-MM"), F.lit("unknown"))
+    entries.withColumn("fetch_month", month).write.mode("overwrite").partitionBy("fetch_month").parquet(staging)
+    staged = entries.sparkSession.read.parquet(staging)
+    months = sorted(str(r[0]) for r in staged.select("fetch_month").distinct().collect())
+    cols = entries.columns
+    return [(f"fetched-{m}", staged.where(F.col("fetch_month").cast("string") == m).select(*cols)) for m in months]
 
 
 UPSERT_COLUMNS = ["file_name", "game_key", "player_id", "fetched_at", "battingOrder", "t_code", "H", "IP", "ER", "NP"]
@@ -94,8 +101,9 @@ UPSERT_COLUMNS = ["file_name", "game_key", "player_id", "fetched_at", "battingOr
 
 def player_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched entries into a fresh persistent table, one fetch month per batch."""
-    table = player_log_table(spark, work_path(spark, f"dugout-player-log-{uuid.uuid4().hex}"))
-    for batch_id, batch in fetch_month_batches(read_raw(spark, data_dir, "player_day_entries")):
+    root = work_path(spark, f"dugout-player-log-{uuid.uuid4().hex}")
+    table = player_log_table(spark, f"{root}/table")
+    for batch_id, batch in fetch_month_batches(read_raw(spark, data_dir, "player_day_entries"), f"{root}/staged"):
         apply_entry_batch(table, batch_id, batch)
     current = table.current()
     if current is None:

@@ -93,17 +93,23 @@ class MergedTable:
     def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame],
                  compact_every: int = 8):
         self.spark, self.root, self.reduce, self.compact_every = spark, root, reduce, compact_every
+        self._log_rows: list[tuple[int, str, str]] | None = None
 
     def _entries(self) -> list[tuple[int, str, str]]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/log").collect()
-        except AnalysisException:
-            return []
-        return sorted((int(r["seq"]), r["kind"], r["name"]) for r in rows)
+        """The log, read once; this object is the table's only writer while it is in use."""
+        if self._log_rows is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/log").collect()
+            except AnalysisException:
+                rows = []
+            self._log_rows = sorted((int(r["seq"]), r["kind"], r["name"]) for r in rows)
+        return list(self._log_rows)
 
     def _append_log(self, seq: int, kind: str, name: str) -> None:
         self.spark.createDataFrame([(seq, kind, name)], "seq long, kind string, name string") \
             .write.mode("append").parquet(f"{self.root}/log")
+        self._entries()
+        self._log_rows.append((seq, kind, name))
 
     @staticmethod
     def _pending(entries: list[tuple[int, str, str]]) -> tuple[str | None, list[str]]:
@@ -136,8 +142,7 @@ class MergedTable:
         rows.write.mode("overwrite").parquet(f"{self.root}/batches/{batch_id}")
         seq = (entries[-1][0] if entries else 0) + 1
         self._append_log(seq, "batch", batch_id)
-        entries.append((seq, "batch", batch_id))
-        if len(self._pending(entries)[1]) >= self.compact_every:
+        if len(self._pending(self._entries())[1]) >= self.compact_every:
             self.compact()
         return True
 
