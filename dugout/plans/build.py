@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from dugout.operators.quality import most_missing
 from dugout.plans import base
-from dugout.plans.datasets import FeatureSet, build_team_game_feature_table
+from dugout.plans.datasets import FeatureSet, build_team_game_feature_table, write_train_test
 from dugout.session import work_path
-from dugout.sources.tables import read_table, write_ordered
 
 # Table name -> FeatureSet attribute, in build order.
 PIPELINE_TABLES = [
@@ -46,10 +45,8 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     }
     for name, df in extras.items():
         written.append((name, fs._keep(name, df)))
-    for side in ("train", "test"):
-        path = f"{out_dir}/{side}"
-        write_ordered(fs.split.where(F.col("split") == side), path, [F.col("date"), F.col("game_id")])
-        written.append((side, read_table(spark, path)))
+    train, test = write_train_test(fs.split, out_dir)
+    written += [("train", train), ("test", test)]
     summary = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
                for name, df in written]
     out = summary[0]

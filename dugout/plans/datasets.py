@@ -32,7 +32,7 @@ from dugout.plans.lineup import (BATTERY_FEATURES_SQL, LINEUP_FEATURES_SQL, ORDE
 from dugout.plans.pregame import BULLPEN_FEATURES_SQL, STARTER_FEATURES_SQL, TEAM_BATTING_FEATURES_SQL
 from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.session import work_path
-from dugout.sources.tables import read_raw, read_table, write_table
+from dugout.sources.tables import read_raw, read_table, write_ordered, write_table
 
 STARTER_DIFFS = ["sp_weighted_fip", "sp_weighted_era", "sp_weighted_whip", "sp_weighted_kbb", "sp_rest_days",
                  "cur_ip_real_sum"]
@@ -251,9 +251,29 @@ def phase2_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureSet(spark, data_dir).phase2
 
 
+def write_train_test(split: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the train and test rows as two tables in (date, game_id) order; return them read back.
+
+    A range-partitioned sort orders each table, so no single task sorts all rows.
+    """
+    spark = split.sparkSession
+    tables = []
+    for side in ("train", "test"):
+        path = f"{out_dir}/{side}"
+        write_ordered(split.where(F.col("split") == side), path, [F.col("date"), F.col("game_id")])
+        tables.append(read_table(spark, path))
+    return tables[0], tables[1]
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phase 2 rows labelled train (earlier 80 percent) or test, never dividing a date."""
-    split = FeatureSet(spark, data_dir).split
+    """Phase 2 rows labelled train (earlier 80 percent) or test, never dividing a date.
+
+    The two sides are written as separate date-ordered tables; the result is both of them.
+    """
+    fs = FeatureSet(spark, data_dir)
+    out_dir = fs.work_dir or work_path(spark, f"dugout-split-{uuid.uuid4().hex}")
+    train, test = write_train_test(fs.split, out_dir)
+    split = train.unionByName(test)
     return split.select("game_id", "date", "target_home_win", "split",
                         *[c for c in split.columns if c not in ("game_id", "date", "target_home_win", "split")])
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dugout.schemas import RAW_SCHEMAS
 
@@ -46,3 +47,28 @@ def write_ordered(df: DataFrame, path: str, order: list) -> None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark is configured for."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
+                   optional: bool = False) -> DataFrame | None:
+    """Read a headered CSV table (a file or a folder of parts) with a declared schema.
+
+    A leading byte-order mark is ignored, and a value that does not fit its column becomes NULL.
+    When ``optional`` is set, an absent table gives None, so the features built on it are left out.
+    """
+    if optional and not path_exists(spark, path):
+        return None
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("encoding", "UTF-8").csv(path))
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write a table as headered UTF-8 CSV parts under ``path``, replacing an earlier version."""
+    df.write.mode("overwrite").option("header", True).csv(path)
