@@ -91,13 +91,15 @@ def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
 
 
 def prior_means(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
-                values: Mapping[str, Column], min_obs: int = 1, count_suffix: str | None = None) -> DataFrame:
+                values: Mapping[str, Column], min_obs: int = 1, count_suffix: str | None = None,
+                totals: Mapping[str, Column] | None = None) -> DataFrame:
     """Add, per value, the mean of the entity's earlier non-null values.
 
     NULL when fewer than ``min_obs`` such values exist. With ``count_suffix`` the number of
-    earlier non-null values is kept as ``<name><count_suffix>``.
+    earlier non-null values is kept as ``<name><count_suffix>``. ``totals`` adds running sums
+    as :func:`prior_totals` does, computed in the same pass.
     """
-    measures: dict[str, Column] = {}
+    measures: dict[str, Column] = dict(totals or {})
     for name, col in values.items():
         measures[f"_h_s_{name}"] = col.cast("double")
         measures[f"_h_c_{name}"] = F.when(col.isNotNull(), F.lit(1)).otherwise(F.lit(0))
@@ -109,7 +111,7 @@ def prior_means(df: DataFrame, keys: Sequence[str], order: Sequence[Column], blo
         if count_suffix:
             exprs[f"{name}{count_suffix}"] = c
     out = out.withColumns(exprs)
-    return out.drop(*measures.keys())
+    return out.drop(*[m for m in measures if m not in (totals or {})])
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
@@ -144,11 +146,16 @@ def trailing(df: DataFrame, keys: Sequence[str], position: str,
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
-                    columns: Mapping[str, Column]) -> DataFrame:
-    """Add the previous row's value of each column within the entity (NULL on the first row)."""
-    d = with_position(df, keys, order, block, "_h_prev_pos")
-    d = trailing(d, keys, "_h_prev_pos", {name: (1, F.first(col)) for name, col in columns.items()})
-    return d.drop("_h_prev_pos")
+                    columns: Mapping[str, Column], position: str | None = None) -> DataFrame:
+    """Add the previous row's value of each column within the entity (NULL on the first row).
+
+    ``position`` names an existing :func:`with_position` column of the same keys and order, if any.
+    """
+    if position is None:
+        d = with_position(df, keys, order, block, "_h_prev_pos")
+        d = trailing(d, keys, "_h_prev_pos", {name: (1, F.first(col)) for name, col in columns.items()})
+        return d.drop("_h_prev_pos")
+    return trailing(df, keys, position, {name: (1, F.first(col)) for name, col in columns.items()})
 
 
 def ewma_chunk_rows(decay: float) -> int:
@@ -195,7 +202,7 @@ def prior_ewma(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
 
 
 def trailing_days_load(df: DataFrame, keys: Sequence[str], order: Sequence[Column], date_col: str,
-                       value: Column, out: str, days: int = 3) -> DataFrame:
+                       value: Column, out: str, days: int = 3, position: str | None = None) -> DataFrame:
     """Previous-row load over the last ``days`` days.
 
     Each row takes the previous row's value of its entity (lag 1; NULL or none counts 0). ``out``
@@ -204,11 +211,12 @@ def trailing_days_load(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     counts, however old. NULL when the row's date is null.
 
     Computed without an entity-wide window: two earlier whole days come from a per-entity,
-    per-day total table, and the row's own day from a running sum within that day.
+    per-day total table, and the row's own day from a running sum within that day. ``position``
+    names an existing :func:`with_position` column of the same keys and order, if any.
     """
     keys = list(keys)
     block = day_block(F.col(date_col))
-    d = previous_values(df, keys, order, block, {"_h_prev": value})
+    d = previous_values(df, keys, order, block, {"_h_prev": value}, position)
     d = d.withColumn("_h_lag", F.coalesce(F.col("_h_prev").cast("double"), F.lit(0.0)))
     d = d.withColumn("_h_day", F.unix_date(F.col(date_col).cast("date")))
     w_day = Window.partitionBy(*keys, "_h_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -68,8 +68,8 @@ def events_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_prior_mean(events: DataFrame, min_obs: int = 5) -> DataFrame:
     """Per user, mean of earlier non-null values once at least ``min_obs`` exist; earlier row count."""
-    rows = H.prior_totals(events, ["user_id"], event_order(), _day_block(), {"prior_count": F.lit(1)})
-    rows = H.prior_means(rows, ["user_id"], event_order(), _day_block(), {"prior_mean": F.col("value")}, min_obs=min_obs)
+    rows = H.prior_means(events, ["user_id"], event_order(), _day_block(), {"prior_mean": F.col("value")},
+                         min_obs=min_obs, totals={"prior_count": F.lit(1)})
     return rows.select("event_id", "user_id", "ts", F.col("prior_count").cast("int"), "prior_mean")
 
 

@@ -133,8 +133,8 @@ def build_order_fit_features(lineups: DataFrame, history: DataFrame) -> DataFram
     rows = _starters_with_logs(lineups, history).withColumn("role", order_role(F.col("batting_order_num")))
     rows = rows.where(F.col("role") != "Other")
     keys, order, block = ["player_id", "role"], _by_date(), H.day_block(F.col("date"))
-    rows = H.prior_totals(rows, keys, order, block, {"_n_pa": F.col("PA")})
-    rows = H.prior_means(rows, keys, order, block, {"split_ops": F.col("OPS"), "split_iso": F.col("iso")})
+    rows = H.prior_means(rows, keys, order, block, {"split_ops": F.col("OPS"), "split_iso": F.col("iso")},
+                         totals={"_n_pa": F.col("PA")})
     rows = rows.withColumns({
         "fit_ops": fit_score(F.col("split_ops"), F.col("overall_ops"), F.col("_n_pa"), ORDER_FIT_MIN_PA, ORDER_FIT_FULL_PA),
         "fit_iso": fit_score(F.col("split_iso"), F.col("overall_iso"), F.col("_n_pa"), ORDER_FIT_MIN_PA, ORDER_FIT_FULL_PA),
@@ -151,8 +151,8 @@ def build_position_fit_features(lineups: DataFrame, history: DataFrame) -> DataF
     """Per game and team: mean over non-pitcher starters of (position split - overall) scaled by games."""
     rows = _starters_with_logs(lineups, history).where(~F.col("position").eqNullSafe(1))
     keys, order, block = ["player_id", "position"], _by_date(), H.day_block(F.col("date"))
-    rows = H.prior_totals(rows, keys, order, block, {"_n_games": F.lit(1)})
-    rows = H.prior_means(rows, keys, order, block, {"split_ops": F.col("OPS"), "split_iso": F.col("iso")})
+    rows = H.prior_means(rows, keys, order, block, {"split_ops": F.col("OPS"), "split_iso": F.col("iso")},
+                         totals={"_n_games": F.lit(1)})
     n = F.col("_n_games")
     rows = rows.withColumns({
         "fit_ops": fit_score(F.col("split_ops"), F.col("overall_ops"), n, POSITION_FIT_MIN_GAMES, POSITION_FIT_FULL_GAMES),
@@ -187,8 +187,8 @@ def build_battery_features(lineups: DataFrame, starters: DataFrame, starter_feat
                                 F.col("sp_weighted_era").alias("base_era"), F.col("sp_weighted_whip").alias("base_whip"))
     rows = pairs.join(raw, on=["game_id", "sp_id"], how="left").join(base, on=["game_id", "sp_id"], how="left")
     keys, order, block = ["sp_id", "catcher_id"], _by_date(), H.day_block(F.col("date"))
-    rows = H.prior_totals(rows, keys, order, block, {"_n": F.lit(1)})
-    rows = H.prior_means(rows, keys, order, block, {"avg_era": F.col("raw_era"), "avg_whip": F.col("raw_whip")})
+    rows = H.prior_means(rows, keys, order, block, {"avg_era": F.col("raw_era"), "avg_whip": F.col("raw_whip")},
+                         totals={"_n": F.lit(1)})
     n = F.col("_n")
     rows = rows.withColumns({
         "battery_games_together": n.cast("int"),

@@ -112,7 +112,7 @@ def build_bullpen_features(daily: DataFrame, prior: DataFrame) -> DataFrame:
         f"recent_{m}": (BULLPEN_RECENT_GAMES, F.avg(f"daily_{m}")) for m in BULLPEN_METRICS})
     rows = H.with_position(rows, ["team_code", "year"], order, block, "_season_games")
     rows = H.trailing_days_load(rows, ["team_code"], order, "game_date", F.col("NP"), "bullpen_np_3d",
-                                days=BULLPEN_LOAD_DAYS)
+                                days=BULLPEN_LOAD_DAYS, position="_pos")
     rows = rows.withColumn("bullpen_np_3d", F.coalesce(F.col("bullpen_np_3d"), F.lit(0.0)))
     rows = rows.join(prior, on=["team_code", "year"], how="left")
     rows = rows.withColumns({
