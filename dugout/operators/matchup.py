@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.operators.conform import STADIUM_ALIASES, first_present
+
 
 def to_team_rows(games: DataFrame, keep: Sequence[str] = ("game_id", "date")) -> DataFrame:
     """One row per game and side: team, opponent, park, runs for and against, home flag.
 
+    The park is the first column present among :data:`~dugout.operators.conform.STADIUM_ALIASES`.
     A single scan with ``inline`` of a two-element array; ``win`` is 1 only when the team
     scored more (a draw is 0 for both sides).
     """
@@ -27,7 +30,8 @@ def to_team_rows(games: DataFrame, keep: Sequence[str] = ("game_id", "date")) ->
                  F.lit(False).alias("is_home"), F.col("away_score").alias("runs_for"),
                  F.col("home_score").alias("runs_against")),
     )
-    rows = games.select(*keep, F.col("Stadium_code").alias("stadium_code"), F.inline(sides))
+    park = first_present(games, STADIUM_ALIASES, "park column")
+    rows = games.select(*keep, F.col(park).alias("stadium_code"), F.inline(sides))
     return rows.withColumn("win", F.when(F.col("runs_for") > F.col("runs_against"), F.lit(1)).otherwise(F.lit(0)))
 
 
