@@ -83,3 +83,15 @@ def test_no_lineup_columns_means_stage1_score(spark):
 def test_draw_label_is_floored(spark):
     matrix = M.build_feature_matrix(time_split(_games(spark), "date", 0.8)).toPandas()
     assert set(matrix.y) <= {0, 1}
+
+
+def test_input_fingerprint_follows_the_files(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="fp-")
+    df = spark.createDataFrame([(1,)], "s_no long")
+    df.write.parquet(f"{folder}/game_schedule.parquet")
+    first = M.input_fingerprint(spark, folder)
+    assert first == M.input_fingerprint(spark, folder)
+    df.write.mode("append").parquet(f"{folder}/game_schedule.parquet")
+    assert M.input_fingerprint(spark, folder) != first
