@@ -29,6 +29,7 @@ from dugout.operators.matchup import to_team_rows
 from dugout.plans.base import (GAME_INDEX_SQL, LINEUPS_FLAT_SQL, REGULAR_SEASON, build_lineups_flat, first_by, index_from_first_records,
                                player_id_of_file)
 from dugout.plans.ingest import PLAYER_LOG_UPSERT_SQL, BROKEN_FILE_BYTES, apply_entry_batch, player_log_table, wanted_files
+from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.schemas import RAW_SCHEMAS
 from dugout.session import work_path
 from dugout.sources.keyed_table import KeyedTable
@@ -242,3 +243,15 @@ LINEUP_STREAM_INGEST_SQL = f"SELECT {', '.join(STREAM_LINEUP_COLUMNS)} FROM ({LI
 PLAYER_LOG_STREAM_UPSERT_SQL = (f"SELECT file_name, game_key, player_id, fetched_at, H, IP "
                                 f"FROM ({PLAYER_LOG_UPSERT_SQL}) u")
 SCHEDULE_STREAM_GAME_INDEX_SQL = f"SELECT {', '.join(STREAM_INDEX_COLUMNS)} FROM ({GAME_INDEX_SQL}) g"
+LIVE_TEAM_FORM_STREAM_SQL = f"""
+WITH ranked AS (
+  SELECT team_code, date, win,
+         row_number() OVER (PARTITION BY team_code ORDER BY date DESC NULLS FIRST, game_id DESC) - 1 AS i
+  FROM ({TEAM_GAME_RESULTS_SQL}) r WHERE team_code IS NOT NULL
+)
+SELECT team_code, count(*) AS games, sum(win) AS wins,
+       avg(CASE WHEN i < {LAST_GAMES} THEN win END) AS last10_winrate,
+       sum(power(1 - 2 / ({TREND_SPAN} + 1), i) * win) / sum(power(1 - 2 / ({TREND_SPAN} + 1), i)) AS trend,
+       max(date) AS last_date
+FROM ranked GROUP BY team_code
+"""
