@@ -95,3 +95,20 @@ def test_input_fingerprint_follows_the_files(spark):
     assert first == M.input_fingerprint(spark, folder)
     df.write.mode("append").parquet(f"{folder}/game_schedule.parquet")
     assert M.input_fingerprint(spark, folder) != first
+
+
+def test_fold_quality_matches_brute_force(spark):
+    rows = [(0, 1, 0.9, 0.6), (0, 0, 0.2, 0.5), (0, 1, 0.4, None), (1, 0, 0.0, 1.0), (1, 1, 0.7, 0.3)]
+    oof = spark.createDataFrame(rows, "fold int, y int, p_logistic double, p_boosted double")
+    got = {(r.fold, r.model): r for r in M.build_fold_quality(oof).collect()}
+    eps = M.LOG_LOSS_EPS
+    for fold in (0, 1):
+        for model, idx in (("logistic", 2), ("boosted", 3)):
+            pts = [(r[1], r[idx]) for r in rows if r[0] == fold and r[idx] is not None]
+            clip = [(y, min(max(p, eps), 1 - eps)) for y, p in pts]
+            ll = sum(-(y * math.log(p) + (1 - y) * math.log(1 - p)) for y, p in clip) / len(pts)
+            brier = sum((p - y) ** 2 for y, p in pts) / len(pts)
+            acc = sum(1.0 for y, p in pts if (p >= 0.5) == (y == 1)) / len(pts)
+            r = got[(fold, model)]
+            assert r.rows == len(pts)
+            assert abs(r.log_loss - ll) < 1e-9 and abs(r.brier - brier) < 1e-12 and abs(r.accuracy - acc) < 1e-12
