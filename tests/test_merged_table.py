@@ -14,6 +14,7 @@ SCHEMA = "file_name string, game_key string, fetched_at timestamp, H int"
 
 
 def _entries(spark):
+    # Player log entries made up for the test.
     t = dt.datetime(2024, 5, 1)
     rows = [
         ("1_2024.json", "20240001", t, 1),

@@ -11,6 +11,7 @@ from dugout.sources.tables import read_csv_table, write_csv_table
 def test_csv_with_bom_and_bad_values(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "t.csv")
+    # Made up for the test, with a deliberately bad number in the second row.
     with open(path, "w", encoding="utf-8-sig") as fh:
         fh.write("game_id,era\n20240001,3.5\n20240002,abc\n20240003,\n")
     rows = read_csv_table(spark, path, "game_id string, era double").orderBy("game_id").collect()
