@@ -2,8 +2,9 @@
 
 Each job reads a raw table as a file stream, transforms every micro-batch with the same code as
 the batch jobs, and writes with exactly-once bookkeeping: a file sink with its own commit log,
-or ``foreachBatch`` into a :class:`~dugout.sources.keyed_table.KeyedTable` whose batch log skips
-an epoch that was already applied. Restarting a job with the same checkpoint and table folders
+or ``foreachBatch`` into a :class:`~dugout.sources.keyed_table.KeyedTable` or
+:class:`~dugout.sources.keyed_table.MergedTable` whose batch log skips an epoch that was already
+applied. Restarting a job with the same checkpoint and table folders
 resumes after the last committed batch.
 
 * ``start_lineup_ingest``: flatten lineup records as they land (append).
@@ -32,7 +33,7 @@ from dugout.plans.ingest import PLAYER_LOG_UPSERT_SQL, BROKEN_FILE_BYTES, apply_
 from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.schemas import RAW_SCHEMAS
 from dugout.session import work_path
-from dugout.sources.keyed_table import KeyedTable
+from dugout.sources.keyed_table import KeyedTable, MergedTable
 from dugout.sources.tables import read_raw
 
 FIRST_RECORD_ORDER = ["source_file", "list_key", "elem_pos"]
@@ -108,12 +109,23 @@ def first_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_by(recs, ["game_id"], FIRST_RECORD_ORDER, [*FIRST_RECORD_ORDER, *payload])
 
 
+def first_records_table(spark: SparkSession, root: str) -> MergedTable:
+    """Persistent first record per game: batches of candidate records, merged by the earliest one.
+
+    Keeping the earliest record is order-independent, so each micro-batch is stored as it comes
+    and compacted now and then, instead of rewriting the table of every game per batch.
+    """
+    payload = [c for c in RAW_SCHEMAS["game_schedule"].fieldNames() if c not in FIRST_RECORD_ORDER]
+    return MergedTable(spark, root, lambda rows: first_by(rows, ["game_id"], FIRST_RECORD_ORDER,
+                                                          [*FIRST_RECORD_ORDER, *payload]))
+
+
 def start_schedule_index(spark: SparkSession, data_dir: str, table_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    firsts = KeyedTable(spark, table_root, ["game_id"])
+    firsts = first_records_table(spark, table_root)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        firsts.upsert(f"epoch-{epoch}", batch)
+        firsts.apply(f"epoch-{epoch}", batch)
 
     writer = first_records_stream(spark, data_dir).writeStream.outputMode("update").foreachBatch(upsert) \
         .option("checkpointLocation", checkpoint)
@@ -128,7 +140,7 @@ def schedule_stream_game_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game index maintained from a stream of schedule records."""
     root = work_path(spark, f"dugout-schedule-stream-{uuid.uuid4().hex}")
     run_available(start_schedule_index(spark, data_dir, f"{root}/firsts", f"{root}/checkpoint"))
-    firsts = KeyedTable(spark, f"{root}/firsts", ["game_id"]).current()
+    firsts = first_records_table(spark, f"{root}/firsts").current()
     if firsts is None:
         return index_from_first_records(read_raw(spark, data_dir, "game_schedule").limit(0)
                                         .withColumn("game_id", F.lit(None).cast("string"))).select(*STREAM_INDEX_COLUMNS)
@@ -196,7 +208,7 @@ def build_team_form(games: DataFrame) -> DataFrame:
 
 def start_team_form(spark: SparkSession, data_dir: str, table_root: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    firsts = KeyedTable(spark, f"{table_root}/firsts", ["game_id"])
+    firsts = first_records_table(spark, f"{table_root}/firsts")
     form = KeyedTable(spark, f"{table_root}/form", ["team_code"])
 
     def teams_of(records: DataFrame) -> DataFrame:
@@ -210,7 +222,7 @@ def start_team_form(spark: SparkSession, data_dir: str, table_root: str, checkpo
         if before is not None:
             touched = touched.unionByName(teams_of(before.join(batch.select("game_id"), "game_id", "left_semi")))
         touched = touched.distinct()
-        firsts.upsert(f"epoch-{epoch}", batch)
+        firsts.apply(f"epoch-{epoch}", batch)
         index = index_from_first_records(firsts.current())
         games = index.join(touched.withColumnRenamed("team_code", "home_team"), "home_team", "left_semi") \
             .unionByName(index.join(touched.withColumnRenamed("team_code", "away_team"), "away_team", "left_semi")) \
