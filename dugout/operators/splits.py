@@ -1,10 +1,11 @@
 """Time-ordered splits without a global sort in one task.
 
-Both splits need each row's rank in date order. Rows are counted per date (one row per calendar
-day, a table bounded by the calendar rather than by the data), the running totals over that small
-table give each date's starting offset, and a row's global position is its date offset plus its
-rank within the date. The offsets and the split statistics are one-row or per-date tables joined
-back by broadcast; their size does not grow with the number of games.
+The time split needs only the cut date: rows are counted per date (one row per calendar day, a
+table bounded by the calendar rather than by the data) and running totals over that small table
+give the cut. The folds need each row's global rank: a range-partitioned sort gives every
+partition a consecutive key range, and a table with one row per partition gives its offset. The
+offsets and the split statistics are one-row, per-date or per-partition tables joined back by
+broadcast; their size does not grow with the number of games, and no task holds a whole date.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.session import ensure_checkpoint_dir
+
 
 def _date_counts(df: DataFrame, date_col: str) -> DataFrame:
     counts = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("_n_date"))
@@ -36,13 +39,30 @@ def time_split(df: DataFrame, date_col: str = "date", ratio: float = 0.8, out: s
     return labelled.withColumn(out, label).drop("_cut")
 
 
-def with_global_position(df: DataFrame, date_col: str, tie: str, out: str = "position") -> DataFrame:
-    """0-based position of each row in (date, tie) order; NULL dates are not expected."""
-    counts = _date_counts(df, date_col).select(date_col, (F.col("_upto") - F.col("_n_date")).alias("_offset"))
-    w = Window.partitionBy(date_col).orderBy(tie)
-    ranked = df.withColumn("_rank", F.row_number().over(w) - 1)
-    joined = ranked.join(F.broadcast(counts), on=date_col, how="left")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_rank")).cast("long")).drop("_offset", "_rank")
+def with_global_position(df: DataFrame, date_col: str, tie: str, out: str = "position",
+                         partitions: int | None = None) -> DataFrame:
+    """0-based position of each row in (date, tie) order.
+
+    The rows are range-partitioned on (date, tie) and sorted within each partition, so the
+    partitions hold consecutive key ranges and a hot date is spread over several of them. Each
+    row's index inside its partition plus the row count of all earlier partitions (a table with
+    one row per partition, broadcast back) is its position. The sorted rows are checkpointed to
+    the session's checkpoint folder, so positions are assigned once and survive a lost executor.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(n, F.col(date_col).asc_nulls_last(), F.col(tie).asc_nulls_last())
+               .sortWithinPartitions(F.col(date_col).asc_nulls_last(), F.col(tie).asc_nulls_last())
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    ensure_checkpoint_dir(spark)
+    ordered = ordered.checkpoint(eager=True)
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = ordered.join(F.broadcast(offsets), on="_pid", how="left")
+    return joined.withColumn(out, (F.col("_offset") + local).cast("long")).drop("_pid", "_mid", "_offset")
 
 
 def fold_bounds(n: Column, k: int, min_ratio: float) -> tuple[Column, Column]:

@@ -112,3 +112,14 @@ def test_fold_quality_matches_brute_force(spark):
             r = got[(fold, model)]
             assert r.rows == len(pts)
             assert abs(r.log_loss - ll) < 1e-9 and abs(r.brier - brier) < 1e-12 and abs(r.accuracy - acc) < 1e-12
+
+
+def test_global_position_splits_a_hot_date(spark):
+    from dugout.operators.splits import with_global_position
+
+    # Made-up rows: one date holds most of them, so it spans several range partitions.
+    rows = [(f"g{i:05d}", dt.date(2024, 5, 1) if i % 10 else dt.date(2024, 4, 1 + i % 9)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "game_id string, date date")
+    got = with_global_position(df, "date", "game_id", partitions=6).select("game_id", "position").collect()
+    want = {g: i for i, (g, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert {r.game_id: r.position for r in got} == want
