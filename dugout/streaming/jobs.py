@@ -152,13 +152,13 @@ def schedule_stream_game_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_pending_tracker(spark: SparkSession, data_dir: str, table_root: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep the landed good files and, after each batch, the wanted files still missing."""
-    landed = KeyedTable(spark, f"{table_root}/landed", ["path"])
+    landed = MergedTable(spark, f"{table_root}/landed", lambda rows: rows.distinct())
     pending = KeyedTable(spark, f"{table_root}/pending", ["path"])
     wanted = wanted_files(read_raw(spark, data_dir, "game_schedule"), read_raw(spark, data_dir, "roster_snapshots"))
 
     def track(batch: DataFrame, epoch: int) -> None:
         good = batch.where(F.col("size_bytes") > BROKEN_FILE_BYTES).select("path").distinct()
-        landed.upsert(f"epoch-{epoch}", good)
+        landed.apply(f"epoch-{epoch}", good)
         have = landed.current()
         pending.apply(f"epoch-{epoch}", lambda _: wanted if have is None
                       else wanted.join(have, on="path", how="left_anti"))

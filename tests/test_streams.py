@@ -37,3 +37,18 @@ def test_schedule_index_over_batches(spark, small_dir, split_schedule):
 def test_team_form_over_batches(spark, small_dir, split_schedule):
     got = streams.live_team_form_stream(spark, split_schedule)
     assert_same_rows(got, duck_frame(small_dir, streams.LIVE_TEAM_FORM_STREAM_SQL))
+
+
+def test_pending_files_over_batches(spark, small_dir):
+    from dugout.plans.ingest import PENDING_EXTRACTS_SQL
+
+    listing = pq.read_table(os.path.join(small_dir, "landed_files.parquet"))
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    step = max(1, -(-listing.num_rows // 4))
+    for i in range(4):
+        pq.write_table(listing.slice(i * step, step), os.path.join(folder, f"landed_files_{i}.parquet"))
+    for name in ("game_schedule", "roster_snapshots"):
+        pq.write_table(pq.read_table(os.path.join(small_dir, f"{name}.parquet")),
+                       os.path.join(folder, f"{name}.parquet"))
+    got = streams.landed_file_stream_pending(spark, folder)
+    assert_same_rows(got, duck_frame(small_dir, PENDING_EXTRACTS_SQL))
