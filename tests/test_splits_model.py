@@ -123,3 +123,17 @@ def test_global_position_splits_a_hot_date(spark):
     got = with_global_position(df, "date", "game_id", partitions=6).select("game_id", "position").collect()
     want = {g: i for i, (g, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert {r.game_id: r.position for r in got} == want
+
+
+def test_submission_parts_in_game_order(spark):
+    import glob
+    import tempfile
+
+    scores = spark.createDataFrame([(f"g{i:03d}", i / 100) for i in range(50, 0, -1)], "game_id string, win_prob double")
+    out = tempfile.mkdtemp(prefix="sub-") + "/submission"
+    M.write_submission(scores.repartition(4), out)
+    lines = []
+    for part in sorted(glob.glob(f"{out}/part-*.csv")):
+        with open(part) as fh:
+            lines += [ln.strip() for ln in fh if ln.strip() and not ln.startswith("game_id")]
+    assert [ln.split(",")[0] for ln in lines] == [f"g{i:03d}" for i in range(1, 51)]
