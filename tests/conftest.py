@@ -17,7 +17,8 @@ from dugout.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(app="dugout-tests", master="local[4]", shuffle_partitions=8,
-                            extra={"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8"})
+                            extra={"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+                                   "spark.driver.memory": "4g"})
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dugout-test-ckpt-"))
     yield session

@@ -137,3 +137,11 @@ def test_submission_parts_in_game_order(spark):
         with open(part) as fh:
             lines += [ln.strip() for ln in fh if ln.strip() and not ln.startswith("game_id")]
     assert [ln.split(",")[0] for ln in lines] == [f"g{i:03d}" for i in range(1, 51)]
+
+
+def test_release_fits_unpersists(spark):
+    cached = spark.range(5).cache()
+    cached.count()
+    M._FITS[("test",)] = {"oof": (None, cached, cached)}
+    M.release_fits()
+    assert not M._FITS and not cached.is_cached
