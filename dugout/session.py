@@ -48,11 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a private one only when none is configured.
 
-    On a cluster the folder comes from ``spark.checkpoint.dir`` and must be shared storage;
-    the fallback (a fresh temporary folder) is only meant for single-machine sessions such as tests.
+    On a cluster the folder comes from ``spark.checkpoint.dir`` and must be shared storage; without
+    it a cluster session raises. A local session without it gets a fresh temporary folder.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="dugout-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
