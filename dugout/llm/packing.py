@@ -16,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.llm.common import Scratch, read_table, tokenizer_file
-from dugout.llm.tokens import packed_ids
+from dugout.llm.tokens import token_ids
 
 #: A pattern: how many pieces of each length one sequence holds, longest first; and its repeats.
 Plan = list[tuple[dict[int, int], int]]
@@ -97,11 +97,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, unit
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = packed_ids(tokenizer)
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), read(batch["text"])):
-                ids, start = ids + end, 0
+            rows, texts = [], ((ids[a:b] for a, b in pairwise(bounds)) for ids, bounds in token_ids(batch["text"], tokenizer))
+            for doc, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(texts)):
+                ids, start = ids.astype("<u4").tobytes() + end, 0
                 for n in cut_lengths(len(ids) // 4, window, unit):
                     piece = ids[4 * start:4 * (start + n)]
                     rows.append((doc, start, n, zlib.crc32(piece), len(ids) // 4, piece)[:5 + keep_ids])

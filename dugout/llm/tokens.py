@@ -1,28 +1,27 @@
 """Token ids and token counts of whole texts, as a public tokenizer's own library gives them.
 
 Texts are cut only at safe boundaries, where the tokens before and after never depend on each other.
-For a tokenizer that drops white space every word stands alone, so each distinct word is encoded
-once per task and looked up afterwards. For the others only long texts are cut, at a single space
-between two letters.
+For a tokenizer that drops white space every word stands alone, so each distinct word of a batch is
+encoded once. For the others only long texts are cut, at a single space between two letters.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm.common import read_table, tokenizer_file
 
-#: Bytes of text encoded in one call of the library, and words kept from earlier calls.
-BATCH_BYTES = 1 << 20
-KEPT_WORDS = 250_000
+#: Bytes of text handled at a time; longer texts are cut.
+BATCH_BYTES = 32 << 20
 
 _SPACE = re.compile(rb"[\t-\r ]")
 _LONE_SPACE = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
@@ -32,6 +31,7 @@ class Encoder:
     """A tokenizer file loaded with its library: ``.json`` by tokenizers, ``.model`` by sentencepiece."""
 
     def __init__(self, path: str):
+        self.special = []
         if path.endswith(".model"):
             import sentencepiece
 
@@ -45,10 +45,13 @@ class Encoder:
             model.no_truncation()
             model.no_padding()
             self.encode = lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+            self.special = [token.content for token in model.get_added_tokens_decoder().values()]
         joined, a, b, space_b = self.encode(["the cat", "the", "cat", " cat"])
         lines, = self.encode(["\nthe\t\r\ncat \x0b\x0c"])
         self.drops_space = lines == joined == a + b and space_b == b
         self.cut_after_space = joined == a + b
+        upper, marked, mark = self.encode(["THE", "the,!|", ",!|"])
+        self.folds_case = self.drops_space and upper == a and marked == a + mark
 
     def parts(self, text: bytes) -> Iterator[bytes]:
         """The text in parts of about BATCH_BYTES whose tokens add up to the text's own."""
@@ -56,72 +59,65 @@ class Encoder:
         while len(text) - at > BATCH_BYTES and (cut := space.search(text, at + BATCH_BYTES)):
             yield text[at:cut.start()]
             at = cut.end() if self.cut_after_space else cut.start()
-        yield text[at:] if at else text
+        yield text[at:]
+
+    def each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self.encode(texts), pa.list_(pa.uint32()))
+
+    def words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word. Where case doesn't matter, ASCII words share those of their letters and marks."""
+        if not self.folds_case:
+            return self.each(words.to_pylist())
+        apart = pc.replace_substring_regex(pc.ascii_lower(words), "([a-z])([!-&(-/:-@\\[-`{-~]+)", "\\1 \\2")
+        plain = pc.string_is_ascii(words)
+        for special in self.special:
+            plain = pc.and_(plain, pc.invert(pc.match_substring(words, special, ignore_case=True)))
+        parts = pc.ascii_split_whitespace(pc.if_else(plain, apart, words))
+        distinct = parts.flatten().dictionary_encode()
+        found = self.each(distinct.dictionary.to_pylist()).take(distinct.indices)
+        return pa.ListArray.from_arrays(found.offsets.take(parts.offsets), found.values)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, and where each text's begin and the last one's end."""
+        texts = texts.fill_null(b"")
+        if not self.drops_space:
+            found, starts = self.each([t.decode("utf-8", "replace") for t in texts.to_pylist()]), np.arange(len(texts) + 1)
+        else:
+            words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+            starts = words.offsets.to_numpy()
+            distinct = words.flatten().dictionary_encode()
+            found = self.words(distinct.dictionary).take(distinct.indices)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[starts - starts[0]] - found.offsets[0].as_py()
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> Encoder:
+def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-class PartReader:
-    """What ``value`` makes of the token ids of texts; values of parts are joined by the caller."""
-
-    def __init__(self, path: str, value: Callable[[list[int]], object]):
-        self.encoder, self.value, self.words = _encoder(path), value, {}
-
-    def _encode(self, parts: list[bytes]) -> Iterator[object]:
-        """Encode in calls of about BATCH_BYTES each, however long single parts are."""
-        batch, size = [], 0
-        for part in parts:
-            batch.append(part.decode("utf-8", "replace"))
-            size += len(part)
-            if size >= BATCH_BYTES:
-                yield from map(self.value, self.encoder.encode(batch))
-                batch, size = [], 0
-        if batch:
-            yield from map(self.value, self.encoder.encode(batch))
-
-    def read(self, texts: list[bytes]) -> Iterator[list]:
-        """For each text the values of its words or parts, in order."""
-        if not self.encoder.drops_space:
-            parts = [list(self.encoder.parts(t)) for t in texts]
-            values = self._encode([p for x in parts for p in x])
-            yield from ([next(values) for _ in x] for x in parts)
-            return
-        for text in texts:
-            out = []
-            for part in self.encoder.parts(text):
-                words = part.split()
-                if new := list(set(words).difference(self.words)):
-                    if len(self.words) > KEPT_WORDS:
-                        self.words, new = {}, list(set(words))
-                    self.words.update(zip(new, self._encode(new)))
-                out.extend(map(self.words.__getitem__, words))
-            yield out
-
-
-def _bytes(texts: pa.Array) -> Iterator[list[bytes]]:
-    """A batch's texts as bytes, null as empty, a hundred at a time to bound what Python holds."""
-    for at in range(0, len(texts), 100):
-        yield [x or b"" for x in texts.slice(at, 100).cast(pa.large_binary()).to_pylist()]
+def token_ids(texts: pa.Array, tokenizer: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of a batch's texts with their bounds, for runs of texts of about BATCH_BYTES; null is empty."""
+    reader, texts = encoder(tokenizer), texts.cast(pa.binary())
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        stop = int(np.searchsorted(ends, before + BATCH_BYTES, "right"))
+        if stop > at:
+            yield reader.ids(texts.slice(at, stop - at))
+        else:
+            stop = at + 1
+            parts = [reader.ids(pa.array([part], pa.binary()))[0] for part in reader.parts(texts[at].as_py())]
+            yield np.concatenate(parts), np.array([0, sum(map(len, parts))])
+        at = stop
 
 
 def token_count(text: Column | str, tokenizer: str) -> Column:
     """Column of token counts (long) of whole texts; a null or empty text has none."""
-    @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = PartReader(tokenizer, len)
-        for batch in batches:
-            yield pa.array([sum(x) for texts in _bytes(batch) for x in reader.read(texts)], pa.int64())
-
-    return count(text)
-
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.diff(bounds) for _, bounds in token_ids(texts, tokenizer)] or [[]]), pa.int64())
 
-def packed_ids(tokenizer: str) -> Callable[[pa.Array], Iterator[bytes]]:
-    """A function from a batch of texts to each text's ids as little-endian unsigned 32-bit integers."""
-    reader = PartReader(tokenizer, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
-    return lambda batch: (b"".join(x) for texts in _bytes(batch) for x in reader.read(texts))
+    return F.arrow_udf(count, "long")(text)
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
