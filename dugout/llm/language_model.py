@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from dugout.llm.common import Scratch, read_table
+from dugout.llm.common import Scratch, portions, read_table
 from dugout.llm.ngram_trie import DISCOUNT, NgramTrie
 
 #: Documents that a shard's message can number; the sixteenth bit marks where a new pair begins.
 MESSAGE_DOCS = 1 << 15
+#: Bytes of text whose pairs are sorted together.
+MESSAGE_BYTES = 16 << 20
 #: The mark between texts: context of a text's first word and follower of its last.
 EDGE = 0
 #: Stands for a missing doc_id.
@@ -140,9 +142,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, MESSAGE_DOCS):
-                yield messages(batch.slice(at, MESSAGE_DOCS), shards)
+        for batch in portions(batches, MESSAGE_DOCS, MESSAGE_BYTES):
+            yield messages(batch, shards)
 
     scored = scratch.save(rows.mapInArrow(send, _MESSAGE).groupBy("shard").applyInArrow(score_shard, _SCORED))
     words = scored.where("kind = 1").select("word", "n")

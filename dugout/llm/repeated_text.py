@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import Scratch, read_table
+from dugout.llm.common import Scratch, portions, read_table
 
 #: Length of a passage, and of the bytes by which a window's place is picked.
 LENGTH, PICKED = 100, 24
@@ -30,6 +30,8 @@ LENGTH, PICKED = 100, 24
 BLOCK = 1 << 20
 #: Texts that one message can number.
 MESSAGE_DOCS = 1 << 16
+#: Bytes of text whose runs are compared before they are sent.
+MESSAGE_BYTES = 32 << 20
 
 _BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -237,9 +239,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def each(messages):
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, MESSAGE_DOCS):
-                    yield messages(batch.slice(at, MESSAGE_DOCS), shards)
+            for batch in portions(batches, MESSAGE_DOCS, MESSAGE_BYTES):
+                yield messages(batch, shards)
         return send
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
