@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.common import Scratch, read_table, tokenizer_file
-from dugout.llm.tokens import token_ids
+from dugout.llm.common import Scratch, portions, read_table, tokenizer_file
+from dugout.llm.tokens import BATCH_BYTES, token_ids
 
 #: A pattern: how many pieces of each length one sequence holds, longest first; and its repeats.
 Plan = list[tuple[dict[int, int], int]]
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, unit
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1 << 15, BATCH_BYTES):
             rows, texts = [], ((ids[a:b] for a, b in pairwise(bounds)) for ids, bounds in token_ids(batch["text"], tokenizer))
             for doc, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(texts)):
                 ids, start = ids.astype("<u4").tobytes() + end, 0

@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from dugout.llm.common import read_table, tokenizer_file
 
 #: Bytes of text handled at a time; longer texts are cut.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 20 << 20
 
+#: Texts or words encoded in one call of the library.
+CALL_TEXTS = 10_000
+
+_IDS = pa.list_(pa.uint32())
 _SPACE = re.compile(rb"[\t-\r ]")
 _LONE_SPACE = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
 
@@ -62,7 +66,9 @@ class Encoder:
         yield text[at:]
 
     def each(self, texts: list[str]) -> pa.ListArray:
-        return pa.array(self.encode(texts), pa.list_(pa.uint32()))
+        """The ids of each text. The library keeps far more than ids for a call, so a call has few texts."""
+        calls = (self.encode(texts[at:at + CALL_TEXTS]) for at in range(0, len(texts), CALL_TEXTS))
+        return pa.concat_arrays([pa.array([], _IDS), *(pa.array(ids, _IDS) for ids in calls)])
 
     def words(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word. Where case doesn't matter, ASCII words share those of their letters and marks."""
@@ -110,6 +116,7 @@ def token_ids(texts: pa.Array, tokenizer: str) -> Iterator[tuple[np.ndarray, np.
             parts = [reader.ids(pa.array([part], pa.binary()))[0] for part in reader.parts(texts[at].as_py())]
             yield np.concatenate(parts), np.array([0, sum(map(len, parts))])
         at = stop
+        pa.default_memory_pool().release_unused()  # workers live on, idle ones too
 
 
 def token_count(text: Column | str, tokenizer: str) -> Column:
