@@ -25,7 +25,7 @@ def log_date(year: Column, month_day: Column) -> Column:
 def start_timestamp(date: Column, hhmm: Column) -> Column:
     """Game start as timestamp without zone from a date and 'HH:mm'; NULL if either is invalid."""
     text = F.concat(date.cast("string"), F.lit(" "), hhmm)
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz")
+    return F.when(hhmm.rlike("^[0-9]{2}:[0-9]{2}$"), text.try_cast("timestamp_ntz"))
 
 
 def minutes_before(ts: Column, minutes: int) -> Column:

@@ -62,6 +62,11 @@ def _any_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def _scattered(df: DataFrame) -> Column:
+    """A number that differs between rows: deals rows without a key, which have no history, to all tasks."""
+    return F.xxhash64(*df.columns)
+
+
 def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                  measures: Mapping[str, Column], inclusive: bool = False) -> DataFrame:
     """Add, per measure, the sum over the entity's earlier rows (0 if none); nulls add 0.
@@ -71,19 +76,19 @@ def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
     """
     keys = list(keys)
     blk = "_h_blk"
-    base = df.withColumn(blk, block)
+    null_key = _any_null(keys)
+    base = df.withColumn(blk, F.when(null_key, _scattered(df)).otherwise(block))
     vals = {name: F.coalesce(col, F.lit(0)) for name, col in measures.items()}
     end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     rows = base.withColumns({f"_h_in_{n}": F.coalesce(F.sum(v).over(w_in), F.lit(0)) for n, v in vals.items()})
 
-    totals = base.groupBy(*keys, blk).agg(*[F.sum(v).alias(f"_h_t_{n}") for n, v in vals.items()])
+    totals = base.where(~null_key).groupBy(*keys, blk).agg(*[F.sum(v).alias(f"_h_t_{n}") for n, v in vals.items()])
     w_blk = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, blk, *[
         F.coalesce(F.sum(f"_h_t_{n}").over(w_blk), F.lit(0)).alias(f"_h_o_{n}") for n in vals])
 
     joined = rows.join(offsets, on=[*keys, blk], how="left")
-    null_key = _any_null(keys)
     result = joined.withColumns({
         n: F.when(null_key, F.lit(None)).otherwise(F.col(f"_h_in_{n}") + F.coalesce(F.col(f"_h_o_{n}"), F.lit(0)))
         for n in vals})
@@ -133,13 +138,13 @@ def trailing(df: DataFrame, keys: Sequence[str], position: str,
     halo = max(n for n, _ in windows.values())
     if chunk_rows < halo:
         chunk_rows = halo
-    pos = F.col(position)
+    pos, null_key = F.col(position), _any_null(keys)
     copies = F.when(pos % F.lit(chunk_rows) >= F.lit(chunk_rows - halo), F.array(F.lit(0), F.lit(1))) \
         .otherwise(F.array(F.lit(0)))
     d = df.withColumn("_h_copy", F.explode(copies)) \
-        .withColumn("_h_chunk", F.floor(pos / F.lit(chunk_rows)) + F.col("_h_copy"))
+        .withColumn("_h_chunk", F.when(null_key, _scattered(df)).otherwise(
+            F.floor(pos / F.lit(chunk_rows)) + F.col("_h_copy")))
     base = Window.partitionBy(*keys, "_h_chunk").orderBy(pos)
-    null_key = _any_null(keys)
     d = d.withColumns({name: F.when(null_key, F.lit(None)).otherwise(agg.over(base.rowsBetween(-n, -1)))
                        for name, (n, agg) in windows.items()})
     return d.where(F.col("_h_copy") == 0).drop("_h_copy", "_h_chunk")
@@ -158,6 +163,10 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return trailing(df, keys, position, {name: (1, F.first(col)) for name, col in columns.items()})
 
 
+# Chunks of 1e-20 each after which a weight is zero in double precision.
+EWMA_CHUNKS = 17
+
+
 def ewma_chunk_rows(decay: float) -> int:
     """Values per chunk of :func:`prior_ewma`: keeps ``decay ** -k`` below about 1e20."""
     return max(1, int(20.0 / math.log10(1.0 / decay)))
@@ -169,9 +178,8 @@ def prior_ewma(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
 
     ``out`` = sum(r^i * x_i) / sum(r^i) over earlier non-null values, i = 0 for the newest,
     r = 1 - 2 / (span + 1); NULL when there is none. Uses every earlier value: within a chunk of
-    k values the weights are exact, and each chunk inherits the decayed totals of the two chunks
-    before it; the weight of anything older is below r^(2k) < 1e-40 of the newest, far below
-    double precision, so the result equals the full sum to rounding.
+    k values the weights are exact, and each chunk inherits the decayed totals of the chunks before
+    it, as far back as a weight is a number above zero in double precision.
     """
     keys = list(keys)
     r = 1.0 - 2.0 / (span + 1.0)
@@ -185,7 +193,7 @@ def prior_ewma(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
 
     chunk_tot = d.where(F.col(c).isNotNull()).groupBy(*keys, c).agg(
         (F.sum("_h_x") * F.lit(r ** (k - 1))).alias("_h_d"))
-    shifts = F.array(*[F.struct(F.lit(j).alias("step"), F.lit(r ** (k * (j - 1))).alias("w")) for j in (1, 2)])
+    shifts = F.array(*[F.struct(F.lit(j).alias("step"), F.lit(r ** (k * (j - 1))).alias("w")) for j in range(1, EWMA_CHUNKS + 1)])
     carry = chunk_tot.select(*keys, c, "_h_d", F.explode(shifts).alias("_h_sh")) \
         .select(*keys, (F.col(c) + F.col("_h_sh.step")).alias(c),
                 (F.col("_h_d") * F.col("_h_sh.w")).alias("_h_cw")) \

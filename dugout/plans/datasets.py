@@ -58,11 +58,11 @@ def attach_sides(games: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[tu
 
     ``tables`` pairs a feature table keyed by (game_id, team_code) with (column, new name) pairs.
     A side with several rows in a table yields one row per combination; a side without any
-    gets NULLs.
+    gets NULLs. Rows of ``games`` that repeat a game each get those combinations once.
     """
     sides = F.array(F.struct(F.col("home_team").alias("team_code"), F.lit(True).alias("is_home")),
                     F.struct(F.col("away_team").alias("team_code"), F.lit(False).alias("is_home")))
-    long = games.select("game_id", F.inline(sides))
+    long = games.select("game_id", "home_team", "away_team").distinct().select("game_id", F.inline(sides))
     names: list[str] = []
     for table, cols in tables:
         picked = table.select("game_id", "team_code", *[F.col(src).alias(dst) for src, dst in cols])

@@ -86,14 +86,17 @@ def fetch_month_batches(entries: DataFrame, staging: str) -> list[tuple[str, Dat
     """Cut raw entries into batches by fetch month (every row falls in exactly one batch).
 
     The entries are written once under ``staging``, partitioned by month, and each batch reads
-    its own partition, so replaying a long history scans the raw table once.
+    its own partition, so replaying a long history scans the raw table once. A batch is named after
+    its month and content, so entries that arrive later for an old month are a new batch.
     """
     month = F.coalesce(F.date_format("fetched_at", "yyyy-MM"), F.lit("unknown"))
     entries.withColumn("fetch_month", month).write.mode("overwrite").partitionBy("fetch_month").parquet(staging)
     staged = entries.sparkSession.read.parquet(staging)
-    months = sorted(str(r[0]) for r in staged.select("fetch_month").distinct().collect())
     cols = entries.columns
-    return [(f"fetched-{m}", staged.where(F.col("fetch_month").cast("string") == m).select(*cols)) for m in months]
+    content = F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("content")
+    months = sorted((str(m), rows, digest) for m, rows, digest in staged.groupBy("fetch_month").agg(F.count("*"), content).collect())
+    return [(f"fetched-{m}-{rows}-{digest}", staged.where(F.col("fetch_month").cast("string") == m).select(*cols))
+            for m, rows, digest in months]
 
 
 UPSERT_COLUMNS = ["file_name", "game_key", "player_id", "fetched_at", "battingOrder", "t_code", "H", "IP", "ER", "NP"]
@@ -121,7 +124,8 @@ COUNT_COLUMNS = ["G", "GS", "PA", "AB", "H", "H2", "H3", "HR", "RBI", "BB", "HBP
 def validation_rules() -> dict[str, F.Column]:
     """Rule name -> failure condition; a rule fails only when all its operands are present."""
     c = F.col
-    tenths = F.round((c("IP") - F.floor(c("IP"))) * F.lit(10.0))
+    tenths = (c("IP") - F.floor(c("IP"))) * F.lit(10.0)
+    thirds = (F.abs(tenths - F.round(tenths)) < 1e-6) & F.round(tenths).isin(0, 1, 2)
     negative = F.lit(False)
     for name in COUNT_COLUMNS:
         negative = negative | F.coalesce(c(name) < 0, F.lit(False))
@@ -130,7 +134,7 @@ def validation_rules() -> dict[str, F.Column]:
         "h_gt_ab": F.coalesce((c("H") > c("AB")) & c("battingOrder").isNotNull(), F.lit(False)),
         "xbh_gt_h": F.coalesce(c("H2") + c("H3") + c("HR") > c("H"), F.lit(False)),
         "er_gt_r": F.coalesce(c("ER") > c("R"), F.lit(False)),
-        "bad_innings": F.coalesce(~tenths.isin(0, 1, 2), F.lit(False)),
+        "bad_innings": F.coalesce(~thirds, F.lit(False)),
         "negative": negative,
     }
 
@@ -197,7 +201,8 @@ WITH flagged AS (
     CASE WHEN H > AB AND battingOrder IS NOT NULL THEN 'h_gt_ab' END,
     CASE WHEN H2 + H3 + HR > H THEN 'xbh_gt_h' END,
     CASE WHEN ER > R THEN 'er_gt_r' END,
-    CASE WHEN round((IP - floor(IP)) * 10) NOT IN (0, 1, 2) THEN 'bad_innings' END,
+    CASE WHEN round((IP - floor(IP)) * 10) NOT IN (0, 1, 2)
+      OR abs((IP - floor(IP)) * 10 - round((IP - floor(IP)) * 10)) >= 1e-6 THEN 'bad_innings' END,
     CASE WHEN {" OR ".join(f"coalesce({c} < 0, false)" for c in COUNT_COLUMNS)} THEN 'negative' END
   ]) AS rule FROM player_day_entries
 ), rules AS (

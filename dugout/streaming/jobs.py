@@ -19,6 +19,7 @@ resumes after the last committed batch.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,35 @@ from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.schemas import RAW_SCHEMAS
 from dugout.session import work_path
 from dugout.sources.keyed_table import KeyedTable, MergedTable
-from dugout.sources.tables import read_raw
+from dugout.sources.tables import is_folder, read_raw, table_path
 
 FIRST_RECORD_ORDER = ["source_file", "list_key", "elem_pos"]
 
 
-def stream_raw(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over one raw table's Parquet files in ``data_dir``."""
-    return (spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
+# Files read in one micro-batch, so that a large landing needs few merges.
+FILES_PER_BATCH = 1000
+
+
+def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A file stream over one raw table: its folder of part files, or the single file it is.
+
+    Spark streams folders only, so a single file is read from its parent folder by its exact name.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+
+
+def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """A micro-batch's name in a persistent table: the stream's own id and the epoch.
+
+    Spark keeps the id in the checkpoint, so a restarted stream repeats its names, and a new stream
+    on an old table never takes those of an earlier one.
+    """
+    metadata = spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()
+    return f"{metadata[0]}-{epoch}"
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -80,7 +101,7 @@ def start_player_log_upsert(spark: SparkSession, data_dir: str, table_root: str,
     table = player_log_table(spark, table_root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        apply_entry_batch(table, f"epoch-{epoch}", batch)
+        apply_entry_batch(table, batch_name(spark, checkpoint, epoch), batch)
 
     writer = stream_raw(spark, data_dir, "player_day_entries").writeStream.foreachBatch(merge) \
         .option("checkpointLocation", checkpoint)
@@ -125,7 +146,7 @@ def start_schedule_index(spark: SparkSession, data_dir: str, table_root: str, ch
     firsts = first_records_table(spark, table_root)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        firsts.apply(f"epoch-{epoch}", batch)
+        firsts.apply(batch_name(spark, checkpoint, epoch), batch)
 
     writer = first_records_stream(spark, data_dir).writeStream.outputMode("update").foreachBatch(upsert) \
         .option("checkpointLocation", checkpoint)
@@ -158,9 +179,10 @@ def start_pending_tracker(spark: SparkSession, data_dir: str, table_root: str, c
 
     def track(batch: DataFrame, epoch: int) -> None:
         good = batch.where(F.col("size_bytes") > BROKEN_FILE_BYTES).select("path").distinct()
-        landed.apply(f"epoch-{epoch}", good)
+        name = batch_name(spark, checkpoint, epoch)
+        landed.apply(name, good)
         have = landed.current()
-        pending.apply(f"epoch-{epoch}", lambda _: wanted if have is None
+        pending.apply(name, lambda _: wanted if have is None
                       else wanted.join(have, on="path", how="left_anti"))
 
     writer = stream_raw(spark, data_dir, "landed_files").writeStream.foreachBatch(track) \
@@ -222,13 +244,14 @@ def start_team_form(spark: SparkSession, data_dir: str, table_root: str, checkpo
         if before is not None:
             touched = touched.unionByName(teams_of(before.join(batch.select("game_id"), "game_id", "left_semi")))
         touched = touched.distinct()
-        firsts.apply(f"epoch-{epoch}", batch)
+        name = batch_name(spark, checkpoint, epoch)
+        firsts.apply(name, batch)
         index = index_from_first_records(firsts.current())
         games = index.join(touched.withColumnRenamed("team_code", "home_team"), "home_team", "left_semi") \
             .unionByName(index.join(touched.withColumnRenamed("team_code", "away_team"), "away_team", "left_semi")) \
             .distinct()
         fresh = build_team_form(games).join(touched, "team_code", "left_semi")
-        form.apply(f"epoch-{epoch}", lambda current: fresh if current is None else
+        form.apply(name, lambda current: fresh if current is None else
                    current.join(touched, "team_code", "left_anti").unionByName(fresh.select(*current.columns)))
 
     writer = first_records_stream(spark, data_dir).writeStream.outputMode("update").foreachBatch(update) \

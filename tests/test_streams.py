@@ -18,14 +18,20 @@ from dugout.streaming import jobs as streams
 from tests.oracle import assert_same_rows, duck_frame
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+
+
 @pytest.fixture(scope="module")
 def split_schedule(small_dir):
     table = pq.read_table(os.path.join(small_dir, "game_schedule.parquet"))
     folder = tempfile.mkdtemp(prefix="stream-in-")
+    os.mkdir(os.path.join(folder, "game_schedule.parquet"))
     files = sorted(set(table.column("source_file").to_pylist()), reverse=True)
     for i in range(4):
         part = table.filter(pc.is_in(table.column("source_file"), value_set=pa.array(files[i::4])))
-        pq.write_table(part, os.path.join(folder, f"game_schedule_{i}.parquet"))
+        pq.write_table(part, os.path.join(folder, "game_schedule.parquet", f"part-{i}.parquet"))
     return folder
 
 
@@ -44,9 +50,10 @@ def test_pending_files_over_batches(spark, small_dir):
 
     listing = pq.read_table(os.path.join(small_dir, "landed_files.parquet"))
     folder = tempfile.mkdtemp(prefix="stream-in-")
+    os.mkdir(os.path.join(folder, "landed_files.parquet"))
     step = max(1, -(-listing.num_rows // 4))
     for i in range(4):
-        pq.write_table(listing.slice(i * step, step), os.path.join(folder, f"landed_files_{i}.parquet"))
+        pq.write_table(listing.slice(i * step, step), os.path.join(folder, "landed_files.parquet", f"part-{i}.parquet"))
     for name in ("game_schedule", "roster_snapshots"):
         pq.write_table(pq.read_table(os.path.join(small_dir, f"{name}.parquet")),
                        os.path.join(folder, f"{name}.parquet"))
