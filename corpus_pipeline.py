@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids in sequences of at most 4096, one row per piece."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=True)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=True, portion=6 << 20)
 
 
 STAGES = [

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.session import work_path
@@ -40,6 +40,20 @@ def portions(batches: Iterator[pa.RecordBatch], rows: int, size: int) -> Iterato
             at = stop
 
 
+def arrow_column(read: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+    """A column function of one column that ``read`` computes batch by batch.
+
+    Memory freed after a batch goes back to the system, because Spark keeps Python workers for later stages.
+    """
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield read(batch)
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(each, kind)
+
+
 class Scratch:
     """Tables that a job writes for itself under the shared checkpoint folder.
 

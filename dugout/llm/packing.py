@@ -91,13 +91,14 @@ def cut_lengths(tokens: int, window: int, unit: int) -> list[int]:
     return [window] * (tokens // window) + [n for n in (rest - rest % unit, rest % unit) if n]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, unit: int, keep_ids: bool) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, unit: int, keep_ids: bool,
+                 portion: int) -> DataFrame:
     """The pieces of every document with the CRC-32 of their ids and, if asked for, the ids."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 1 << 15, BATCH_BYTES):
+        for batch in portions(batches, 1 << 15, portion):
             rows, texts = [], ((ids[a:b] for a, b in pairwise(bounds)) for ids, bounds in token_ids(batch["text"], tokenizer))
             for doc, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(texts)):
                 ids, start = ids.astype("<u4").tobytes() + end, 0
@@ -114,15 +115,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, unit
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, unit: int = 32,
-                   keep_ids: bool = False) -> DataFrame:
+                   keep_ids: bool = False, portion: int = BATCH_BYTES) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset (and ids).
 
     Every document ends with ``end_id``; a null or empty text is that id alone. Sequences are gapless
     from offset 0 and hold at most ``window`` tokens. Repeated rows and rows without a doc_id are
-    packed like any other. An empty table gives no rows. Further columns are left out.
+    packed like any other. An empty table gives no rows. Further columns are left out. ``portion`` is the
+    size in bytes of the texts encoded together: smaller ones need less memory and more time.
     """
     spark = docs.sparkSession
-    pieces = Scratch(spark, "packing").save(token_pieces(docs, tokenizer, end_id, window, unit, keep_ids))
+    pieces = Scratch(spark, "packing").save(token_pieces(docs, tokenizer, end_id, window, unit, keep_ids, portion))
     pieces = pieces.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(DEALT)))
     counts = pieces.groupBy("length", "dealt").count()
     # At most (window / unit + unit) lengths.

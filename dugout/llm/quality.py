@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import read_table
+from dugout.llm.common import arrow_column, read_table
 
 #: Labelled rows that a fit uses at most; the labels with the smallest hashes of doc_id are taken.
 SAMPLE_ROWS = 20_000
@@ -92,7 +92,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
               .select("doc_id", F.col("quality") == 1).toDF("doc_id", "good").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample_rows))
     kind = "array<double>"
-    statistics = F.arrow_udf(lambda t: pa.array(list(statistics_matrix(t)), pa.list_(pa.float64())), kind)
+    statistics = arrow_column(lambda t: pa.array(list(statistics_matrix(t)), pa.list_(pa.float64())), kind)
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .select("doc_id", "good", statistics("text").alias("x")).collect())
     rows.sort()
@@ -103,7 +103,7 @@ def quality_score(text: Column | str, model: Discriminant | None) -> Column:
     """Column of scores from 0 to 1; 1 for every text where nothing could be learnt (``model`` is None)."""
     if model is None:
         return F.lit(1.0)
-    return F.arrow_udf(lambda texts: pa.array(model.score(statistics_matrix(texts))), "double")(text)
+    return arrow_column(lambda texts: pa.array(model.score(statistics_matrix(texts))), "double")(text)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

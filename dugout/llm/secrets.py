@@ -14,6 +14,7 @@ import binascii
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import read_table
+from dugout.llm.common import arrow_column, read_table
 
 #: Patterns of the kinds, in the order in which findings at one place are listed.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -137,8 +138,8 @@ def _spans(texts: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(names, s)) for s in secret_spans(t.as_py() or "")] for t in texts], kind)
 
 
-def _redacted(texts: pa.Array, mask: pa.Array) -> pa.Array:
-    def clean(text: str | None, mask: str) -> str | None:
+def _redacted(texts: pa.Array, mask: str) -> pa.Array:
+    def clean(text: str | None) -> str | None:
         out, at = [], 0
         for _, start, end, _ in secret_spans(text or ""):
             if end > at:
@@ -147,13 +148,13 @@ def _redacted(texts: pa.Array, mask: pa.Array) -> pa.Array:
                 at = end
         return "".join([*out, text[at:]]) if at else text
 
-    return pa.array([clean(t.as_py(), m.as_py()) for t, m in zip(texts, mask)], pa.string())
+    return pa.array([clean(t.as_py()) for t in texts], pa.string())
 
 
 def with_secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secret_spans``: kind, start, end (code points, end exclusive) and whether decoding
     was needed. Empty for null and empty texts; rows are kept as they are."""
-    return docs.withColumn("secret_spans", F.arrow_udf(_spans, SPANS)(text))
+    return docs.withColumn("secret_spans", arrow_column(_spans, SPANS)(text))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
@@ -161,7 +162,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     An encoded passage that hides a secret is replaced as a whole. A column n_chars follows the text.
     """
-    cleaned = docs.withColumn("text", F.arrow_udf(_redacted, "string")("text", F.lit(mask)))
+    cleaned = docs.withColumn("text", arrow_column(partial(_redacted, mask=mask), "string")("text"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else cleaned
 

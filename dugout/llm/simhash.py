@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dugout.llm.common import Scratch, components, read_table
+from dugout.llm.common import Scratch, arrow_column, components, read_table
 
 #: Fingerprints compared with each other in one bucket; larger buckets are divided by further masks.
 BUCKET = 1000
@@ -49,7 +49,7 @@ def fingerprint(text: Column | str, shingle: int = 3, seed: int = 42) -> Column:
     def read(texts: pa.Array) -> pa.Array:
         return pa.array([text_fingerprint(t.as_py() or b"", shingle, seed) for t in texts.cast(pa.large_binary())], pa.int64())
 
-    return F.arrow_udf(read, "long")(text)
+    return arrow_column(read, "long")(text)
 
 
 def covering_masks(radius: int, level: int) -> list[int]:

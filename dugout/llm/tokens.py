@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import read_table, tokenizer_file
+from dugout.llm.common import arrow_column, read_table, tokenizer_file
 
 #: Bytes of text handled at a time; longer texts are cut.
 BATCH_BYTES = 20 << 20
@@ -124,7 +124,7 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.diff(bounds) for _, bounds in token_ids(texts, tokenizer)] or [[]]), pa.int64())
 
-    return F.arrow_udf(count, "long")(text)
+    return arrow_column(count, "long")(text)
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
