@@ -109,8 +109,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3)
 
     Rows without a doc_id stay, and rows that share a doc_id stay or go together.
     """
-    gone = near_duplicates(docs, shingle, radius).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(Scratch(docs.sparkSession, "simhash").save(gone), "doc_id", "left_anti").select(*docs.columns)
+    gone = near_duplicates(docs, shingle, radius).where("doc_id != component_id")
+    gone = Scratch(docs.sparkSession, "simhash").save(gone.select(F.col("doc_id").alias("gone")).distinct())
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
