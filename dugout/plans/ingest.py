@@ -111,7 +111,8 @@ def player_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     current = table.current()
     if current is None:
         current = read_raw(spark, data_dir, "player_day_entries").limit(0)
-    return current.withColumn("player_id", player_id_of_file("file_name")).select(*UPSERT_COLUMNS)
+    return current.withColumns({"player_id": player_id_of_file("file_name"), "fetched_at": F.col("fetched_at").cast("timestamp")}) \
+        .select(*UPSERT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -154,11 +155,11 @@ def passing(entries: DataFrame) -> DataFrame:
     return entries.where(~any_fail)
 
 
-def build_log_validation(entries: DataFrame) -> DataFrame:
-    """Per rule: failing rows and distinct files among them (0 for rules nothing breaks)."""
-    counts = quarantine(entries).groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows"),
+def rule_report(failing: DataFrame) -> DataFrame:
+    """Per rule: rows of a quarantine table and distinct files among them (0 for rules nothing breaks)."""
+    counts = failing.groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows"),
                                                     F.count_distinct("file_name").alias("failed_files"))
-    names = entries.sparkSession.createDataFrame([(r,) for r in validation_rules()], "rule string")
+    names = failing.sparkSession.createDataFrame([(r,) for r in validation_rules()], "rule string")
     return names.join(counts, on="rule", how="left").select(
         "rule", F.coalesce("failed_rows", F.lit(0)).cast("long").alias("failed_rows"),
         F.coalesce("failed_files", F.lit(0)).cast("long").alias("failed_files"))
@@ -166,7 +167,7 @@ def build_log_validation(entries: DataFrame) -> DataFrame:
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows and files per count rule over all player entries."""
-    return build_log_validation(read_raw(spark, data_dir, "player_day_entries"))
+    return rule_report(quarantine(read_raw(spark, data_dir, "player_day_entries")))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -116,7 +116,7 @@ def player_log_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if current is None:
         current = read_raw(spark, data_dir, "player_day_entries").limit(0)
     return current.select("file_name", "game_key", player_id_of_file("file_name").alias("player_id"),
-                          "fetched_at", "H", "IP")
+                          F.col("fetched_at").cast("timestamp").alias("fetched_at"), "H", "IP")
 
 
 # ---------------------------------------------------------------------------------------------
