@@ -64,17 +64,18 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = work_path(spark, f"{job}-{uuid.uuid4().hex}")
-        self._paths: dict[int, str] = {}
+        self._paths: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{len(self._paths)}"
         df.write.option("compression", "zstd").parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(saved)] = path
+        self._paths.append((saved, path))
         return saved
 
     def drop(self, saved: DataFrame) -> None:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths[id(saved)])
+        written = next(path for table, path in self._paths if table is saved)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
