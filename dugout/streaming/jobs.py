@@ -9,8 +9,7 @@ resumes after the last committed batch.
 
 * ``start_lineup_ingest``: flatten lineup records as they land (append).
 * ``start_player_log_upsert``: keep the latest fetch of every player game entry.
-* ``start_schedule_index``: keep the first record of every game (a streaming ``min``
-  aggregation in update mode), from which the game index is read; a late first copy replaces
+* ``start_schedule_index``: keep the first record of every game , from which the game index is read; a late first copy replaces
   an earlier-arrived later copy.
 * ``start_pending_tracker``: keep the set of wanted files still missing as the listing grows.
 * ``start_team_form``: per team, running results after its latest game, recomputed for the
@@ -35,7 +34,7 @@ from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.schemas import RAW_SCHEMAS
 from dugout.session import work_path
 from dugout.sources.keyed_table import KeyedTable, MergedTable
-from dugout.sources.tables import is_folder, read_raw, table_path
+from dugout.sources.tables import is_folder, path_exists, read_raw, table_path
 
 FIRST_RECORD_ORDER = ["source_file", "list_key", "elem_pos"]
 
@@ -122,12 +121,12 @@ def player_log_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def first_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming aggregation: the first regular-season record of every game seen so far."""
+    """Regular-season records as they arrive; the persistent table keeps the first of every game."""
     recs = stream_raw(spark, data_dir, "game_schedule")
     recs = recs.where((F.col("leagueType") == REGULAR_SEASON) & F.col("s_no").isNotNull()) \
         .withColumn("game_id", F.col("s_no").cast("string"))
     payload = [c for c in RAW_SCHEMAS["game_schedule"].fieldNames() if c not in FIRST_RECORD_ORDER]
-    return first_by(recs, ["game_id"], FIRST_RECORD_ORDER, [*FIRST_RECORD_ORDER, *payload])
+    return recs.select("game_id", *FIRST_RECORD_ORDER, *payload)
 
 
 def first_records_table(spark: SparkSession, root: str) -> MergedTable:
@@ -243,8 +242,12 @@ def start_team_form(spark: SparkSession, data_dir: str, table_root: str, checkpo
         touched = teams_of(batch)
         if before is not None:
             touched = touched.unionByName(teams_of(before.join(batch.select("game_id"), "game_id", "left_semi")))
-        touched = touched.distinct()
+        # Stored before the first write: a rerun after a stop no longer sees a changed game's old teams.
         name = batch_name(spark, checkpoint, epoch)
+        stored = f"{table_root}/touched/{name}"
+        if not path_exists(spark, f"{stored}/_SUCCESS"):
+            touched.distinct().write.mode("overwrite").parquet(stored)
+        touched = spark.read.schema("team_code string").parquet(stored)
         firsts.apply(name, batch)
         index = index_from_first_records(firsts.current())
         games = index.join(touched.withColumnRenamed("team_code", "home_team"), "home_team", "left_semi") \

@@ -59,3 +59,21 @@ def test_pending_files_over_batches(spark, small_dir):
                        os.path.join(folder, f"{name}.parquet"))
     got = streams.landed_file_stream_pending(spark, folder)
     assert_same_rows(got, duck_frame(small_dir, PENDING_EXTRACTS_SQL))
+
+
+def test_team_form_after_a_stop_between_its_writes(spark, small_dir, split_schedule, tmp_path, monkeypatch):
+    root, write = str(tmp_path), streams.KeyedTable.apply
+    run = lambda: streams.run_available(streams.start_team_form(spark, split_schedule, root, f"{root}/checkpoint"))
+
+    def stop(table, name, step):
+        if table.version() == 2:
+            raise RuntimeError("stopped")
+        return write(table, name, step)
+
+    monkeypatch.setattr(streams.KeyedTable, "apply", stop)
+    with pytest.raises(Exception, match="STREAM_FAILED"):
+        run()
+    monkeypatch.setattr(streams.KeyedTable, "apply", write)
+    run()
+    form = streams.KeyedTable(spark, f"{root}/form", ["team_code"]).current().select(*streams.TEAM_FORM_COLUMNS)
+    assert_same_rows(form, duck_frame(small_dir, streams.LIVE_TEAM_FORM_STREAM_SQL))
