@@ -9,8 +9,8 @@ resumes after the last committed batch.
 
 * ``start_lineup_ingest``: flatten lineup records as they land (append).
 * ``start_player_log_upsert``: keep the latest fetch of every player game entry.
-* ``start_schedule_index``: keep the first record of every game , from which the game index is read; a late first copy replaces
-  an earlier-arrived later copy.
+* ``start_schedule_index``: keep the first record of every game, from which the game index is read; a
+  late first copy replaces an earlier-arrived later copy.
 * ``start_pending_tracker``: keep the set of wanted files still missing as the listing grows.
 * ``start_team_form``: per team, running results after its latest game, recomputed for the
   teams each batch touches.
