@@ -18,6 +18,7 @@ from urllib.parse import quote
 
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -182,6 +183,23 @@ def test_secrets_plain_nested_and_masked(spark):
     assert masked[len(cases)] == (None, None)
 
 
+#: Made up for the tests.
+PASSWORD = b"password = hunter2hunter2"
+
+
+def encoded(data: bytes) -> str:
+    return base64.b64encode(data).decode()
+
+
+def test_secrets_in_all_of_a_compressed_passage():
+    noise = b"some words " * 99
+    long = gzip.compress(b"some words " * 900_000 + PASSWORD)
+    for data in (gzip.compress(gzip.compress(PASSWORD)), gzip.compress(noise) + gzip.compress(PASSWORD),
+                 zstandard.compress(noise) + zstandard.compress(zlib.compress(PASSWORD)), gzip.compress(long)):
+        text = encoded(data)
+        assert ("assign", 2, 2 + len(text), True) in secrets.secret_spans(f"a {text} z")
+
+
 def test_mix_takes_targets_and_repeats_little(docs, nothing, texts):
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     rows = mixing.mix_sources(sized, block_words=8, shard_words=500).collect()
