@@ -42,6 +42,7 @@ _VALUE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 
 #: Characters of a layer that are held at once, and how many of them are read again with the next ones.
 PIECE = 4 << 20
@@ -139,6 +140,23 @@ def _content(parts: Iterable[str]) -> Iterator[str]:
         return
 
 
+def _legible(data: bytes) -> bool:
+    text = data.replace(b"\0", b"").decode("utf-8", "ignore")
+    return sum(len(c.encode()) for c in text if c.isprintable() or c.isspace()) > 0.85 * len(data.replace(b"\0", b""))
+
+
+def _starts(found: str) -> list[int]:
+    """Where encoded data begins in a run of base64 digits: at its start, or after a path, a name or a line."""
+    starts, packed = [], False
+    for m in re.finditer(r"(?:^|[/_\s-])(?=[A-Za-z0-9+/_-]{12})", found):
+        data = b"".join(_bytes([found[m.end():m.end() + 64]]))
+        sure = data[:3] == b"\x1f\x8b\x08" or data[:4] == b"\x28\xb5\x2f\xfd"
+        if sure or not packed and (_unpacker(data) or _legible(data)):
+            starts.append(m.end())
+            packed = sure or data[:1] == b"\x78" and not _legible(data)
+    return starts or [0]
+
+
 #: What a decoder gives for a passage: parts of it, each with its start, end and text.
 Decoded = Iterator[tuple[int, int, Iterable[str]]]
 
@@ -153,11 +171,13 @@ def _from_escapes(found: str) -> Decoded:
 
 
 def _from_base64(found: str) -> Decoded:
-    texts, head = _content([found]), ""
-    while len(head) < OVERLAP and (more := next(texts, None)) is not None:
-        head += more
-    if len(head) >= OVERLAP or head and all(c.isprintable() and c != "�" or c.isspace() for c in head):
-        yield 0, len(found), chain([head], texts)
+    starts = _starts(found)
+    for start, end in zip(starts, [*starts[1:], len(found)]):
+        texts, head = _content([found[start:end]]), ""
+        while len(head) < OVERLAP and (more := next(texts, None)) is not None:
+            head += more
+        if len(head) >= OVERLAP or head and all(c.isprintable() and c != "�" or c.isspace() for c in head):
+            yield start, end, chain([head], texts)
 
 
 #: Pattern of the passages, their decoder, what a passage that goes on in the next piece ends with (in reverse),
@@ -167,8 +187,9 @@ _DIGIT = "[A-Za-z0-9+/_-]"
 DECODERS: tuple[Decoder, ...] = (
     (_PERCENT, _from_percent, re.compile(r"(?:[0-9A-Fa-f]?%)?"), None),
     (_ESCAPE, _from_escapes, re.compile(r"(?:(?:[0-9A-Fa-f]{0,3}u|[0-9A-Fa-f]?x)?\\)?"), None),
-    (_BASE64, _from_base64, re.compile(f"{_DIGIT}*"), re.compile(f"{_DIGIT}*")))
-
+    (_BASE64, _from_base64, re.compile(f"{_DIGIT}*"), re.compile(f"{_DIGIT}*")),
+    (_LINES, _from_base64, re.compile(rf"(?:[\x20\t]*\n)?\r?{_DIGIT}*(?:[\x20\t]*\n\r?{_DIGIT}+)*"),
+     re.compile(rf"(?:\r?\n)?[\x20\t]*{_DIGIT}*(?:\r?\n[\x20\t]*{_DIGIT}+)*(?:\r?\n[\x20\t]*\Z)?")))
 
 
 def _part(piece: Piece, start: int, end: int | None = None) -> Piece:
@@ -216,6 +237,7 @@ def unwrap(pieces: Iterator[Piece], pattern: re.Pattern, decode: Callable[[str],
         if len(text) - stop <= PIECE:
             piece = _joined([_part(piece, stop), more])
             continue
+        stop += _starts(text[stop:stop + OVERLAP])[0]
         rest = [more]
 
         def run() -> Iterator[str]:

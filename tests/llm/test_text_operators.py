@@ -200,6 +200,18 @@ def test_secrets_in_all_of_a_compressed_passage():
         assert ("assign", 2, 2 + len(text), True) in secrets.secret_spans(f"a {text} z")
 
 
+def test_secrets_in_wrapped_base64_and_after_a_path():
+    noise = "".join(random.Random(2).choices("ghijklmnop ", k=601)).encode()
+    wrapped = base64.encodebytes(gzip.compress(noise + PASSWORD)).decode().rstrip()
+    broken = base64.encodebytes(b"some words, " * 4 + PASSWORD + b" and more words").decode().rstrip()
+    for text in (wrapped, broken, broken.replace("\n", "\r\n  ")):
+        assert any(start <= 4 + 64 and end > 4 + 77 for _, start, end, _ in secrets.secret_spans(f"see\n{text}\nend"))
+    for path in ("example.com/", "example.com/files/v1/"):
+        for data in (PASSWORD, gzip.compress(PASSWORD)):
+            text = path + encoded(data)
+            assert secrets.secret_spans(text) == [("assign", len(path), len(text), True)]
+
+
 def test_mix_takes_targets_and_repeats_little(docs, nothing, texts):
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     rows = mixing.mix_sources(sized, block_words=8, shard_words=500).collect()
