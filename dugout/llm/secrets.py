@@ -44,6 +44,9 @@ _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 
+#: What any secret, plain or encoded, has at least; words that only look like base64 decode to less.
+_STRETCH = re.compile(r"[A-Za-z0-9+/_.=%\\-]{8}")
+
 #: Characters of a layer that are held at once, and how many of them are read again with the next ones.
 PIECE = 4 << 20
 OVERLAP = 1 << 16
@@ -130,9 +133,10 @@ def _bytes(parts: Iterable[str]) -> Iterator[bytes]:
 def _content(parts: Iterable[str]) -> Iterator[str]:
     """The text that base64 digits hold, unpacked.
 
-    Bytes that aren't UTF-8 become marks. Long runs of spaces are shortened, which no pattern minds.
+    Bytes that aren't UTF-8 become marks. All patterns are ASCII, so leaving out zero bytes is enough to
+    read UTF-16, and long runs of spaces can be shortened.
     """
-    chunks = unpacked(_bytes(parts))
+    chunks = (chunk.replace(b"\0", b"") for chunk in unpacked(_bytes(parts)))
     try:
         for text in codecs.iterdecode(chunks, "utf-8", "replace"):
             yield re.sub(r"\x20{256,}", " ", text)
@@ -176,7 +180,7 @@ def _from_base64(found: str) -> Decoded:
         texts, head = _content([found[start:end]]), ""
         while len(head) < OVERLAP and (more := next(texts, None)) is not None:
             head += more
-        if len(head) >= OVERLAP or head and all(c.isprintable() and c != "�" or c.isspace() for c in head):
+        if len(head) >= OVERLAP or _STRETCH.search(head) or head and "�" not in head and _legible(head.encode()):
             yield start, end, chain([head], texts)
 
 

@@ -212,6 +212,13 @@ def test_secrets_in_wrapped_base64_and_after_a_path():
             assert secrets.secret_spans(text) == [("assign", len(path), len(text), True)]
 
 
+def test_secrets_among_unprintable_characters():
+    text = PASSWORD.decode()
+    for data in (b"\xef\xbb\xbf" + PASSWORD, b"\0" + PASSWORD, b"\x1b[31m" + PASSWORD + b"\x1b[0m", random.Random(3).randbytes(99) + PASSWORD,
+                 text.encode("utf-16"), text.encode("utf-16-le"), text.encode("utf-16-be")):
+        assert [kind for kind, *_, decoded in secrets.secret_spans(encoded(data)) if decoded] == ["assign"]
+
+
 def test_mix_takes_targets_and_repeats_little(docs, nothing, texts):
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     rows = mixing.mix_sources(sized, block_words=8, shard_words=500).collect()
