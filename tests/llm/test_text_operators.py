@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import os
 import random
 import struct
@@ -16,6 +17,8 @@ import zlib
 from collections import Counter, defaultdict
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 import zstandard
@@ -110,6 +113,32 @@ def test_language_model_counts_and_beats_word_frequencies(docs, nothing, texts):
     assert language_model.score_documents(nothing, held_out).count() == 0
 
 
+def test_common_context_is_split_and_scored_as_a_whole(spark):
+    rnd = random.Random(6)
+    rows = [(i, " ".join(f"the w{rnd.randint(1, 400)}" for _ in range(50)), i % 5 == 0) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    pairs, words = Counter(), Counter()
+    lines = {i: ["", *text.split(), ""] for i, text, _ in rows}
+    for i, _, held_out in rows:
+        if not held_out:
+            pairs.update(zip(lines[i], lines[i][1:]))
+            words.update(lines[i][1:])
+    followers, size = Counter(a for a, _ in pairs), sum(words.values())
+
+    def log(a, b):
+        if pairs[a, b]:
+            return math.log10((pairs[a, b] - 0.75) / words[a])
+        own = (words[b] - 0.75) / size if words[b] else 0.75 * len(words) / size
+        return math.log10(own) + (math.log10(0.75 * followers[a] / words[a]) if words[a] else 0)
+
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(table, F.col("held_out")).collect()}
+    assert got == {i: pytest.approx(sum(map(log, ws, ws[1:])), abs=0.02) for i, ws in lines.items()}
+    batch = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows], "held_out": [r[2] for r in rows]})
+    key = np.array([xxhash.xxh3_64_intdigest(b"the")], np.uint64)
+    sent = language_model.messages(batch, 8, (key, np.array([4]), np.array([1600]))).to_pylist()
+    assert sum(key[0] in np.frombuffer(m["contexts"], "<u8") for m in sent) == 4
+
+
 def test_repeated_passages_as_by_brute_force(docs, nothing, texts):
     got = {r["doc_id"]: r for r in repeated_text.without_repeated_text(docs.unionByName(docs.where("doc_id = 8"))).collect()}
     seen = set()
