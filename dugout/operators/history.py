@@ -24,6 +24,10 @@ rows, so these operators never window over a whole entity. Instead:
 Every operator takes ``keys`` (entity columns), ``order`` (sort expressions within the entity,
 ties broken by the caller) and ``block`` (an expression that never decreases along ``order``
 within an entity and is never null; see :func:`day_block`). Rows whose key has a null get NULL.
+
+Trial rows. A table may have a boolean column ``is_trial``. Its trial rows, say of games still to be played,
+see the history like any other row but are no part of it: they change nothing for other rows, trial rows
+included. (:func:`trailing_days_load` alone knows no trial rows.)
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from pyspark.sql import functions as F
 
 # Block number given to rows whose ordering date is null; they sort after every real day.
 NULL_DAY_BLOCK = 2**31 - 1
+# Marks rows that see the history without being part of it.
+TRIAL = "is_trial"
 # Rows per chunk of a trailing window; an entity shorter than this is one chunk.
 TRAILING_CHUNK_ROWS = 8192
 
@@ -55,6 +61,17 @@ def number_block(num_col: Column, width: int) -> Column:
     return F.coalesce(F.floor(num_col / F.lit(width)), F.lit(NULL_DAY_BLOCK))
 
 
+def with_trials(history: DataFrame, trials: DataFrame) -> DataFrame:
+    """The history with trial rows added; columns that the trial rows lack are null there."""
+    return (history.withColumn(TRIAL, F.lit(False))
+            .unionByName(trials.withColumn(TRIAL, F.lit(True)), allowMissingColumns=True))
+
+
+def trial_columns(df: DataFrame) -> list[str]:
+    """The mark of trial rows, if the table has any; to be kept in selections."""
+    return [c for c in df.columns if c == TRIAL]
+
+
 def _any_null(keys: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in keys:
@@ -78,7 +95,7 @@ def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
     blk = "_h_blk"
     null_key = _any_null(keys)
     base = df.withColumn(blk, F.when(null_key, _scattered(df)).otherwise(block))
-    vals = {name: F.coalesce(col, F.lit(0)) for name, col in measures.items()}
+    vals = {name: F.coalesce(F.when(~F.col(TRIAL), col) if trial_columns(df) else col, F.lit(0)) for name, col in measures.items()}
     end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     rows = base.withColumns({f"_h_in_{n}": F.coalesce(F.sum(v).over(w_in), F.lit(0)) for n, v in vals.items()})
@@ -144,10 +161,18 @@ def trailing(df: DataFrame, keys: Sequence[str], position: str,
     d = df.withColumn("_h_copy", F.explode(copies)) \
         .withColumn("_h_chunk", F.when(null_key, _scattered(df)).otherwise(
             F.floor(pos / F.lit(chunk_rows)) + F.col("_h_copy")))
-    base = Window.partitionBy(*keys, "_h_chunk").orderBy(pos)
-    d = d.withColumns({name: F.when(null_key, F.lit(None)).otherwise(agg.over(base.rowsBetween(-n, -1)))
-                       for name, (n, agg) in windows.items()})
-    return d.where(F.col("_h_copy") == 0).drop("_h_copy", "_h_chunk")
+    frame = lambda n: Window.partitionBy(*keys, "_h_chunk").orderBy(pos).rowsBetween(-n, -1)
+    if trial_columns(df):
+        # A trial row shares its position with the next row of the history and stands before it. It is in
+        # other rows' frames, but with nothing to add up.
+        d = d.withColumn("_h_at", 2 * pos + F.when(F.col(TRIAL), 0).otherwise(1)).withColumn("_h_row", F.struct(*df.columns))
+        d = d.withColumns({c: F.when(~F.col(TRIAL), F.col(c)) for c in df.columns if c not in (*keys, TRIAL)})
+        frame = lambda n: Window.partitionBy(*keys, "_h_chunk").orderBy("_h_at").rangeBetween(-2 * n, -1)
+    d = d.withColumns({name: F.when(null_key, F.lit(None)).otherwise(agg.over(frame(n))) for name, (n, agg) in windows.items()})
+    d = d.where(F.col("_h_copy") == 0)
+    if trial_columns(df):
+        return d.select(*[F.col(f"_h_row.{c}").alias(c) for c in df.columns if c not in windows], *windows)
+    return d.drop("_h_copy", "_h_chunk")
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
@@ -158,9 +183,9 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     if position is None:
         d = with_position(df, keys, order, block, "_h_prev_pos")
-        d = trailing(d, keys, "_h_prev_pos", {name: (1, F.first(col)) for name, col in columns.items()})
+        d = trailing(d, keys, "_h_prev_pos", {name: (1, F.first(col, ignorenulls=True)) for name, col in columns.items()})
         return d.drop("_h_prev_pos")
-    return trailing(df, keys, position, {name: (1, F.first(col)) for name, col in columns.items()})
+    return trailing(df, keys, position, {name: (1, F.first(col, ignorenulls=True)) for name, col in columns.items()})
 
 
 # Chunks of 1e-20 each after which a weight is zero in double precision.

@@ -176,7 +176,7 @@ def build_battery_features(lineups: DataFrame, starters: DataFrame, starter_feat
                            games: DataFrame) -> DataFrame:
     """Per game and team: the starting battery's history together, shrunk to the pitcher's baseline."""
     starting = lineups.where(F.col("is_starting"))
-    sp = starting.where(F.col("position") == 1).select("game_id", "team_code", F.col("player_id").alias("sp_id"))
+    sp = starting.where(F.col("position") == 1).select("game_id", "team_code", F.col("player_id").alias("sp_id"), *H.trial_columns(lineups))
     catchers = starting.where(F.col("position") == 2).select("game_id", "team_code",
                                                              F.col("player_id").alias("catcher_id"))
     pairs = sp.join(catchers, on=["game_id", "team_code"], how="inner")

@@ -97,13 +97,12 @@ BULLPEN_FEATURE_COLUMNS = ["game_id", "team_code", "vs_team", "game_date",
                            *[f"bullpen_{m}_weighted" for m in BULLPEN_METRICS], "bullpen_np_3d"]
 
 
-def build_bullpen_features(daily: DataFrame, prior: DataFrame) -> DataFrame:
+def build_weighted_bullpen(daily: DataFrame, prior: DataFrame) -> DataFrame:
     """Per team-game with relievers: recent bullpen rates blended with last season, and recent load.
 
     Recent rates are the mean of the previous seven games' rates (across seasons); the season
     sample size is the number of earlier games in the season; the load sums the relievers'
-    pitches of the previous game carried over the last three days. Weighted rates still missing
-    at the end take the column's mean over the whole table.
+    pitches of the previous game carried over the last three days.
     """
     rows = daily.withColumn("game_date", log_date(F.col("year"), F.col("game_date")))
     order, block = by_date(), H.day_block(F.col("game_date"))
@@ -119,8 +118,12 @@ def build_bullpen_features(daily: DataFrame, prior: DataFrame) -> DataFrame:
         f"bullpen_{m}_weighted": blend_with_prior(F.col(f"recent_{m}"), F.col(f"prev_bullpen_{m}"),
                                                   F.col("_season_games"), BULLPEN_FULL_GAMES)
         for m in BULLPEN_METRICS})
-    rows = rows.select(*BULLPEN_FEATURE_COLUMNS)
-    return fill_with_mean(rows, [f"bullpen_{m}_weighted" for m in BULLPEN_METRICS])
+    return rows.select(*BULLPEN_FEATURE_COLUMNS)
+
+
+def build_bullpen_features(daily: DataFrame, prior: DataFrame) -> DataFrame:
+    """:func:`build_weighted_bullpen`, with rates still missing set to the column's mean over the whole table."""
+    return fill_with_mean(build_weighted_bullpen(daily, prior), [f"bullpen_{m}_weighted" for m in BULLPEN_METRICS])
 
 
 def bullpen_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def build_context_features(games: DataFrame) -> DataFrame:
     A team's record against this opponent and in this park counts every earlier game of all
     seasons; a side with a missing team, opponent or park gets the neutral 0.5.
     """
-    rows = to_team_rows(games, keep=("game_id", "date", "home_team", "away_team"))
+    rows = to_team_rows(games, keep=("game_id", "date", "home_team", "away_team", *H.trial_columns(games)))
     order, block = _team_order(), H.day_block(F.col("date"))
     rows = H.smoothed_rate(rows, ["team_code", "opp_team"], order, block, F.col("win"), "vs_team_winrate",
                            prior_weight=SMOOTHING_GAMES, prior_rate=NEUTRAL_RATE)
