@@ -33,8 +33,9 @@ def pitching_rate_columns(totals: DataFrame) -> dict[str, F.Column]:
     return pitching_rates(ip, F.col("ER"), F.col("H"), F.col("BB"), F.col("HR"), F.col("SO"))
 
 
-def batting_rate_columns(totals: DataFrame) -> dict[str, F.Column]:
-    c = F.col
+def batting_rate_columns(prefix: str = "") -> dict[str, F.Column]:
+    """Batting rates of summed counts, whose column names may have a prefix."""
+    c = lambda name: F.col(prefix + name)
     return batting_rates(c("PA"), c("AB"), c("H"), c("H2"), c("H3"), c("HR"), c("BB"), c("SO"), c("HBP"),
                          c("SF"), c("R"))
 
@@ -65,7 +66,7 @@ def build_bullpen_season_prior(bullpen: DataFrame) -> DataFrame:
 def build_batting_season_prior(batters: DataFrame) -> DataFrame:
     """Per team and season: AVG, OPS, ISO, BB/K and run rate, keyed to the next season."""
     totals = summed(with_season(batters), ["team_code", "year"], BATTING_SUMS)
-    r = batting_rate_columns(totals)
+    r = batting_rate_columns()
     return totals.select(
         "team_code", (F.col("year") + 1).alias("year"),
         *[r[m].alias(f"prev_team_{m}") for m in ("avg", "ops", "isop", "bb_k", "run_rate")])

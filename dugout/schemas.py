@@ -44,6 +44,12 @@ ROSTER_SNAPSHOTS = _struct(
 
 LANDED_FILES = _struct(("path", _S), ("folder", _S), ("size_bytes", _L), ("modified_at", _TS))
 
+TEAM_BATTING_PAYLOADS = _struct(
+    ("source_file", _S), ("fetched_at", _TS), ("list_key", _S), ("elem_pos", _I), ("t_code", _L), ("year", _I),
+    *[(c, _L) for c in ("G", "PA", "AB", "R", "H", "H2", "H3", "HR", "TB", "RBI", "SB", "CS", "BB", "HP", "SO", "SF")],
+    *[(c, _D) for c in ("AVG", "OBP", "SLG", "OPS")],
+)
+
 EVENTS = _struct(
     ("event_id", _L), ("ts", _TS), ("user_id", _L), ("event_type", _S), ("value", _D), ("props", _S),
 )
@@ -59,6 +65,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "player_day_entries": PLAYER_DAY_ENTRIES,
     "roster_snapshots": ROSTER_SNAPSHOTS,
     "landed_files": LANDED_FILES,
+    "team_batting_payloads": TEAM_BATTING_PAYLOADS,
     "events": EVENTS,
     "orders": ORDERS,
 }

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ["game_schedule", "lineup_entries", "player_day_entries", "roster_snapshots", "landed_files",
-              "events", "orders"]
+              "team_batting_payloads", "events", "orders"]
 
 
 def data_root() -> str:
