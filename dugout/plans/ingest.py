@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dugout.plans.base import REGULAR_SEASON, last_by, player_id_of_file
 from dugout.session import work_path
+from dugout.sources.documents import landed_documents, landed_files, parsed, records
 from dugout.sources.keyed_table import MergedTable
 from dugout.sources.tables import read_raw
 
@@ -55,6 +56,12 @@ def pending_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_raw(spark, data_dir, "landed_files"))
 
 
+def pending_in_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files still to fetch into a landing folder, by the schedules and rosters that it holds already."""
+    found = parsed(landed_documents(spark, root))
+    return build_pending_extracts(records(found, "game_schedule"), records(found, "roster_snapshots"), landed_files(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Persistent latest-fetch table
 

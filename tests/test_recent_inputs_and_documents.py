@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from dugout.plans import recent_inputs
+from dugout.plans import ingest, recent_inputs
 from dugout.sources import documents
 from dugout.sources.tables import read_raw
 
@@ -64,3 +64,44 @@ def test_documents_become_typed_tables(spark, tmp_path):
     assert {r["path"] for r in spark.read.parquet(f"{out}/broken_documents.parquet").collect()} == {"lineups/20260002.json", "roster/20260402_01.json"}
     game, = read_raw(spark, out, "game_schedule").collect()
     assert (game["s_no"], game["source_file"], game["list_key"], game["elem_pos"], game["day"]) == (20260001, "games_2026_04_01.json", "0401", 0, 1)
+
+
+# Made-up documents: sound ones, ones with odd contents, and ones damaged on purpose.
+SOUND = ['{"a": {}}', ' {"a": {"x": 1, "x": 2}}\n', '{"a": {"x": "{"}, "a": {"y": null}}']
+EMPTY = ["{}", '{"result_cd": {"x": 1}}', '{"a": "{}"}', '{"a": [{"x": 1}]}', '{"a": null, "b": 5}', '{"a": "[{}]"}']
+BROKEN = [None, "", "  ", "null", "[1]", '{"a": {}} x', '{"a": {}}{}', '{"a": {}},{}', '{"a": {}}] x', '{"a": {}}} x', "{'a': {}}", '{"a": NaN}', '{"a": 01}',
+          '{"a": {},}', '{"a": "x\ty"}', '{"a": {}', '{a: {}}', '{"a": {}}\x0b']
+
+
+def test_faults_of_documents(spark):
+    bodies = [(f"player_day/{kind}{i}", body) for kind, found in (("sound", SOUND), ("empty", EMPTY), ("broken", BROKEN)) for i, body in enumerate(found)]
+    bodies += [("games/sound", '{"a": [5, {"x": 1}]}'), ("games/empty", '{"a": {"x": 1}, "b": ["{}", []]}'), ("other/sound0", '{"a": [{}]}'), ("sound1", '{"a": {}}')]
+    found = {r.path: r.fault for r in documents.document_faults(spark.createDataFrame(bodies, "path string, body string")).collect()}
+    assert len(found) == len(bodies)
+    for path, fault in found.items():
+        assert path.split("/")[-1].startswith(fault or "sound"), (path, fault)
+
+
+def test_a_cut_document_is_broken_wherever_it_is_cut(spark):
+    body = json.dumps({"k": {"p_no": 1, "name": "x}"}, "m": [1, {"a": "]"}]}, indent=1)
+    cuts = spark.createDataFrame([(f"roster/{i}", body[:i]) for i in range(len(body) + 1)], "path string, body string")
+    assert [r.path for r in documents.document_faults(cuts).where("fault is null").collect()] == [f"roster/{len(body)}"]
+
+
+def test_a_landing_folder_gives_the_same_tables(spark, tmp_path):
+    files = {"games/games_2026_04_01.json": {"0401": [3, {"s_no": 1, "day": "1", "leagueType": 10100}, "{}", {"s_no": 2}]}, "lineups/1 +é.json": {"7": [{"p_no": 5}], "8": {"p_no": 6}},
+             "player_day/11_2026.json": {"1": {"PA": 4}, "update_time": "2026-04-02 03:00:00"}, "player_day/12_2026.json": {"1": {"PA": 5}}, "roster/a.json": {"k": {"p_no": 11}, "l": [{"p_no": 1}]}}
+    for name, body in files.items():
+        (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landed" / name).write_text(json.dumps(body, indent=1))
+    listing = {r.path: (r.folder, r.size_bytes) for r in documents.landed_files(spark, str(tmp_path / "landed")).collect()}
+    assert listing == {name: (name.split("/")[0], len(json.dumps(body, indent=1))) for name, body in files.items()}
+    out = str(tmp_path / "tables")
+    documents.ingest_documents(spark, documents.landed_documents(spark, str(tmp_path / "landed")), out)
+    assert [(r.s_no, r.elem_pos, r.day) for r in read_raw(spark, out, "game_schedule").orderBy("s_no").collect()] == [(1, 1, 1), (2, 3, None)]
+    assert [(r.file_game_id, r.team_key, r.p_no) for r in read_raw(spark, out, "lineup_entries").collect()] == [("1 +é", "7", 5)]
+    first, second = read_raw(spark, out, "player_day_entries").orderBy("file_name").collect()
+    assert first.fetched_at == dt.datetime(2026, 4, 2, 3) and second.fetched_at is not None and second.PA == 5
+    assert read_raw(spark, out, "roster_snapshots").first().p_no == 11 and spark.read.parquet(f"{out}/broken_documents.parquet").count() == 0
+    pending = {r.path for r in ingest.pending_in_folder(spark, str(tmp_path / "landed")).where("kind != 'team_batting'").collect()}
+    assert pending == {"lineups/1.json", *[f"player_day/11_{year}.json" for year in ingest.SEASONS]}
