@@ -18,6 +18,8 @@ from dugout.llm.common import WORD_PATTERN, Scratch, read_table
 
 #: Words a shard holds on average; a large source has many shards, so that no task orders a whole source.
 SHARD_WORDS = 1_000_000
+#: Blocks that the smallest target has at least, so that rounding to blocks never takes much of it.
+LEAST_BLOCKS = 50
 
 
 def word_count(text: Column | str) -> Column:
@@ -78,24 +80,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     ``taken`` is the number of a document's words in the mix, repeats counted: up to ``most`` times its
     size, and a multiple of it except where a shard's quota begins or ends. ``copies`` rounds that to
     whole documents, so that a shard's total stays near its quota. Documents without words have 0 of
-    both. A null source is a source of its own. Rows with equal doc_id and size may swap places.
+    both. A null source is a source of its own. Rows with equal doc_id and size may swap places. Columns that have
+    the names of new ones are replaced.
+
+    Blocks have ``block_words`` words, or fewer where the smallest target would otherwise be only a few blocks.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
-    docs = docs.withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
+    docs = docs.drop("source_size", "target", "taken", "copies").withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
     # Both saved tables have a known size, so Spark broadcasts them only while they are small.
     targets = scratch.save(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
                            .withColumnRenamed("source", "_source"))
     shard = F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "doc_id"), F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
     dealt = docs.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("_shard", shard)
-    blocks = F.round(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("long")
-    quotas = apportion(targets.withColumn("blocks", blocks), [], "_source", "target", "blocks")
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(Window.partitionBy())
+    block = F.greatest(F.least(F.floor(smallest / LEAST_BLOCKS), F.lit(block_words)), F.lit(1)).cast("long")
+    blocks = F.round(F.sum("source_size").over(Window.partitionBy()) / F.col("block")).cast("long")
+    quotas = apportion(targets.withColumn("block", block).withColumn("blocks", blocks), [], "_source", "target", "blocks")
     held = dealt.groupBy("source", "_shard").agg(F.sum("size").alias("shard_size"))
-    held = held.join(quotas.select("_source", F.col("quota").alias("source_quota")), F.col("source").eqNullSafe(F.col("_source")))
+    held = held.join(quotas.select("_source", "block", F.col("quota").alias("source_quota")), F.col("source").eqNullSafe(F.col("_source")))
     quotas = apportion(held.drop("_source"), ["source"], "_shard", "shard_size", "source_quota")
-    first = F.pmod(F.xxhash64(F.lit(seed), "source", "_shard"), F.ceil(F.col("shard_size") / block_words)) * block_words
+    first = F.pmod(F.xxhash64(F.lit(seed), "source", "_shard"), F.ceil(F.col("shard_size") / F.col("block"))) * F.col("block")
     quotas = scratch.save(quotas.where("shard_size > 0").select(
         F.col("source").alias("_source"), F.col("_shard").alias("_in_shard"), "shard_size", first.alias("first"),
-        F.least(F.col("quota") * block_words, F.col("shard_size") * most).alias("words")))
+        F.least(F.col("quota") * F.col("block"), F.col("shard_size") * most).alias("words")))
     running = (Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
                .rowsBetween(Window.unboundedPreceding, 0))
     placed = dealt.withColumn("end", F.sum("size").over(running)).join(

@@ -18,12 +18,22 @@ from dugout.llm.vectors import is_finite, matrix
 
 #: Vectors in a shard, vectors in a block and queries in a group: what one task holds at a time.
 SHARD, BLOCK, QUERIES = 8192, 128, 8192
-#: Terms are limited to this value, so that sums of their products fit 64 bits.
-LARGEST = 1 << 26
-
 
 def terms(embeddings: pa.ChunkedArray, columns: int, scale: int) -> np.ndarray:
-    return np.clip(np.floor(scale * matrix(embeddings, columns)), -LARGEST, LARGEST)
+    return np.floor(scale * matrix(embeddings, columns))
+
+
+def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers held as doubles; Python's own numbers where 64 bits may not do."""
+    largest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * max(rows.shape[1], 1)
+    if largest < 1 << 53:
+        return (queries @ rows.T).astype(np.int64)
+    if largest < 1 << 62:  # the estimate itself is rounded
+        return queries.astype(np.int64) @ rows.astype(np.int64).T
+    if not np.isfinite([np.abs(queries).max(), np.abs(rows).max()]).all():
+        raise OverflowError("a vector's values are too large for whole-number scores")
+    whole = np.vectorize(int, otypes=[object])
+    return whole(queries) @ whole(rows).T
 
 
 def block_search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +42,12 @@ def block_search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
     Missing places have the lowest possible score. ``ids`` ascend.
     """
     none = np.iinfo(np.int64).min
-    if np.abs(rows).max(initial=0) * np.abs(queries).max(initial=0) * max(rows.shape[1], 1) >= 1 << 53:
-        rows, queries = rows.astype(np.int64), queries.astype(np.int64)  # doubles would round
     starts = np.arange(0, len(rows), BLOCK)
     bounds = (np.maximum(queries, 0) @ np.maximum.reduceat(rows, starts).T
               + np.minimum(queries, 0) @ np.minimum.reduceat(rows, starts).T)
+    size = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * max(rows.shape[1], 1)
+    if size >= 1 << 53:  # doubles round such sums, so the bounds need some room
+        bounds += 1e-12 * (np.abs(queries) @ np.maximum.reduceat(np.abs(rows), starts).T) + 1
     order = np.argsort(-bounds, axis=1)
     best, best_ids = np.full((len(queries), k), none), np.full((len(queries), k), np.iinfo(np.int64).max)
     for place in range(len(starts)):
@@ -46,9 +57,11 @@ def block_search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
             break
         for block in np.unique(blocks[open_]):
             asked, own = np.flatnonzero(open_ & (blocks == block)), slice(starts[block], starts[block] + BLOCK)
-            scores = (queries[asked] @ rows[own].T).astype(np.int64)
+            scores = inner_products(queries[asked], rows[own])
             scores[query_ids[asked, None] == ids[own]] = none
-            scores = np.hstack([best[asked], scores])
+            if scores.dtype == object and ((scores < none) | (scores > np.iinfo(np.int64).max)).any():
+                raise OverflowError("an inner product doesn't fit 64 bits; use a smaller scale")
+            scores = np.hstack([best[asked], scores.astype(np.int64)])
             found = np.hstack([best_ids[asked], np.broadcast_to(ids[own], (len(asked), len(ids[own])))])
             first = np.lexsort((found, ~scores))[:, :k]
             best[asked], best_ids[asked] = np.take_along_axis(scores, first, 1), np.take_along_axis(found, first, 1)
@@ -61,7 +74,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
 
     A vector's terms are floor(scale * x). Ties go to the smaller vec_id; a query has fewer rows if there
     are fewer others. Vectors without an id, and those that are null, empty or hold null or non-finite
-    numbers, take no part. A shorter vector counts as ending in zeros.
+    numbers, take no part. A shorter vector counts as ending in zeros, and rows that repeat a vec_id count each on
+    their own, though never as neighbours of that id. Scores are exact; one beyond 64 bits is an error.
     """
     usable = Scratch(vectors.sparkSession, "top-vectors").save(
         vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding"))

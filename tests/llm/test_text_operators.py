@@ -292,3 +292,14 @@ def test_digest_of_findings(spark, tmp_path):
     assert rows[1]["spans"] == "assign:0:25,hex:26:58"
     assert rows[1]["base_sha256"] == hashlib.sha256(rows[1]["spans"].encode()).hexdigest()
     assert (rows[2]["n_assign"], rows[2]["spans"], rows[2]["base_sha256"]) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
+def test_mix_gives_small_sources_their_share(spark):
+    """Forty invented sources of three words beside a large one, then twelve of twelve words."""
+    for count, words in ((40, 3), (12, 12)):
+        rows = [(i, f"s{i}", words, "x") for i in range(count)] + [(1000 + i, "z", 100, "x") for i in range(200)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string")
+        taken = {r.source: (r.target, r.taken) for r in mixing.mix_sources(docs).groupBy("source").agg(
+            F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+        assert len(taken) == count + 1
+        assert all(abs(got - target) <= max(1, 0.01 * target) for target, got in taken.values())

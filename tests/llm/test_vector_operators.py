@@ -80,3 +80,18 @@ def test_trie_round_trip_through_a_mapped_file(tmp_path):
         assert np.isnan(trie.log_probability(contexts, followers + np.uint64(1))).mean() > 0.99
     empty = np.zeros(0, np.uint64)
     assert np.isnan(NgramTrie(NgramTrie.pack(empty, empty, np.zeros(0, int))).log_probability(contexts, followers)).all()
+
+
+def test_large_values_give_exact_scores(spark):
+    rows = [(0, [1_000_000.0, -3.0]), (1, [1_000_000.0, 1.0]), (2, [4e7, 0.5]), (3, [-1_000_000.0, 7.0]), (4, [0.25, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id): r.score for r in top_vectors.top_inner_products(vectors, F.col("vec_id") < 4).collect()}
+    whole = {i: [int(256 * x) for x in v] for i, v in rows}
+    assert found == {(q, i): sum(a * b for a, b in zip(whole[q], whole[i])) for q in range(4) for i in range(5) if i != q}
+
+
+def test_scores_beyond_64_bits_are_an_error():
+    ids, rows = np.arange(2), np.array([[3e9 * 256, 0.0], [3e10 * 256, 0.0]])
+    with pytest.raises(OverflowError, match="64 bits"):
+        top_vectors.block_search(ids, rows, ids, rows, 1)
+    assert top_vectors.inner_products(np.array([[2.0**62, 2.0**62]]), np.array([[1.0, -1.0]])).tolist() == [[0]]
