@@ -58,3 +58,12 @@ def test_innings_between_thirds_fail(spark):
     rows = spark.createDataFrame([(i, ip) for i, ip in enumerate(innings)], "id int, IP double").selectExpr(
         "*", "null battingOrder", *(f"cast(null as int) {c}" for c in columns))
     assert {r["id"] for r in ingest.quarantine(rows).collect()} == {3, 4}
+
+
+def test_reports_stand_beside_their_tables(spark, small_dir, tmp_path):
+    folder = str(tmp_path)
+    roles = written.pitcher_role_split(spark, small_dir, folder)
+    counts = {r.role_game: r.rows for r in spark.read.parquet(f"{folder}/role_counts.parquet").collect()}
+    assert counts == {r.role_game: r["count"] for r in roles.groupBy("role_game").count().collect()} and len(counts) == 2
+    games = written.game_index(spark, small_dir, folder)
+    assert sum(r.games for r in spark.read.parquet(f"{folder}/season_report.parquet").collect()) == games.count() > 0
