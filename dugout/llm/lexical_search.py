@@ -25,7 +25,7 @@ from dugout.llm.terms import batches_of, term_codes
 #: Bytes of text in a segment, documents in a block.
 SEGMENT_BYTES, BLOCK = 32 << 20, 256
 #: Bytes of postings and rows of query terms that one shard holds.
-SHARD_BYTES, SHARD_TERMS = 128 << 20, 1_000_000
+SHARD_BYTES, SHARD_TERMS = 16 << 20, 1_000_000
 #: Terms are indexed if a query has one with the same last bits of the hash, so what tasks are sent has a fixed size.
 HASH_MASK = (1 << 20) - 1
 #: Stands for a missing doc_id; such a document comes last among equals.
