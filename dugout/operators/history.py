@@ -14,8 +14,7 @@ rows, so these operators never window over a whole entity. Instead:
   aggregation), the block totals are prefix-summed per entity over a table with one row per
   entity and block, and each row adds its block's offset to its running total inside the block.
   The widest window partition is one entity-block, never one entity. Where one entity may have
-  very many rows in one block, blocks can be nested, say seconds within days: each level then has
-  its own offsets, and no task holds more than the rows of an innermost block or the blocks of one level.
+  very many rows on one day, :func:`with_range_block` cuts the rows into even blocks instead.
 * Trailing windows over the previous ``n`` rows use the entity position from the running count
   and cut the entity into chunks of a fixed number of rows; the last ``n`` rows of each chunk are
   copied into the next chunk as a halo, so every row sees its whole frame inside one chunk.
@@ -25,9 +24,7 @@ rows, so these operators never window over a whole entity. Instead:
 
 Every operator takes ``keys`` (entity columns), ``order`` (sort expressions within the entity,
 ties broken by the caller) and ``block`` (an expression that never decreases along ``order``
-within an entity and is never null; see :func:`day_block`), or a list of such expressions from the outermost
-level to the innermost, each of which never decreases within a block of the level before. Rows whose key has a
-null get NULL.
+within an entity and is never null; see :func:`day_block`). Rows whose key has a null get NULL.
 
 Trial rows. A table may have a boolean column ``is_trial``. Its trial rows, say of games still to be played,
 see the history like any other row but are no part of it: they change nothing for other rows, trial rows
@@ -42,6 +39,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.session import ensure_checkpoint_dir
+
 # Block number given to rows whose ordering date is null; they sort after every real day.
 NULL_DAY_BLOCK = 2**31 - 1
 # Marks rows that see the history without being part of it.
@@ -55,23 +54,22 @@ def day_block(date_col: Column) -> Column:
     return F.coalesce(F.unix_date(date_col.cast("date")), F.lit(NULL_DAY_BLOCK))
 
 
-def second_block(time_col: Column) -> Column:
-    """Block within a day of a time-ordered history: the second of the day, null without a time."""
-    return F.hour(time_col) * 3600 + F.minute(time_col) * 60 + F.second(time_col)
-
-
 def text_block(text_col: Column, prefix_chars: int) -> Column:
     """Block of a history ordered by a text column (ascending): a fixed-length prefix of it."""
     return F.coalesce(F.substring(text_col, 1, prefix_chars), F.lit("￿"))
 
 
-def number_block(num_col: Column, width: int) -> Column:
-    """Block of a history ordered by a number (ascending): the number divided by ``width``."""
-    return F.coalesce(F.floor(num_col / F.lit(width)), F.lit(NULL_DAY_BLOCK))
+def with_range_block(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
+                     blocks: int | None = None) -> DataFrame:
+    """Add a block that follows the ordering and holds an even share of all rows, however busy one entity or day is.
 
-
-def _levels(block: Column | Sequence[Column]) -> list[Column]:
-    return [block] if isinstance(block, Column) else list(block)
+    The rows are range-partitioned by ``keys`` and ``order``, and the partition's number is the block. Without a number
+    of ``blocks``, Spark merges small partitions up to its advisory size. The rows are checkpointed in the session's
+    checkpoint folder, so that each keeps its block for good, also when an executor is lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cut = df.repartitionByRange(*keys, *order) if blocks is None else df.repartitionByRange(blocks, *keys, *order)
+    return cut.withColumn(name, F.spark_partition_id()).checkpoint()
 
 
 def with_trials(history: DataFrame, trials: DataFrame) -> DataFrame:
@@ -97,20 +95,7 @@ def _scattered(df: DataFrame) -> Column:
     return F.xxhash64(*df.columns)
 
 
-def _block_offsets(totals: DataFrame, keys: Sequence[str], blocks: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per entity and innermost block, the totals of all earlier blocks, level by level."""
-    *outer, last = blocks
-    earlier = Window.partitionBy(*keys, *outer).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *blocks, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in names])
-    if not outer:
-        return offsets
-    above = _block_offsets(totals.groupBy(*keys, *outer).agg(*[F.sum(n).alias(n) for n in names]), keys, outer, names)
-    above = above.withColumnsRenamed({n: f"{n}_above" for n in names})
-    return offsets.join(above, on=[*keys, *outer]).select(
-        *keys, *blocks, *[(F.col(n) + F.col(f"{n}_above")).alias(n) for n in names])
-
-
-def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column],
+def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                  measures: Mapping[str, Column], inclusive: bool = False) -> DataFrame:
     """Add, per measure, the sum over the entity's earlier rows (0 if none); nulls add 0.
 
@@ -118,26 +103,27 @@ def prior_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
     0-based position of the row within its entity.
     """
     keys = list(keys)
-    levels = _levels(block)
-    blks = [f"_h_blk{i}" for i in range(len(levels))]
+    blk = "_h_blk"
     null_key = _any_null(keys)
-    base = df.withColumns({b: F.when(null_key, _scattered(df)).otherwise(level) for b, level in zip(blks, levels)})
+    base = df.withColumn(blk, F.when(null_key, _scattered(df)).otherwise(block))
     vals = {name: F.coalesce(F.when(~F.col(TRIAL), col) if trial_columns(df) else col, F.lit(0)) for name, col in measures.items()}
     end = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*keys, *blks).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    w_in = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     rows = base.withColumns({f"_h_in_{n}": F.coalesce(F.sum(v).over(w_in), F.lit(0)) for n, v in vals.items()})
 
-    totals = base.where(~null_key).groupBy(*keys, *blks).agg(*[F.sum(v).alias(f"_h_o_{n}") for n, v in vals.items()])
-    offsets = _block_offsets(totals, keys, blks, [f"_h_o_{n}" for n in vals])
+    totals = base.where(~null_key).groupBy(*keys, blk).agg(*[F.sum(v).alias(f"_h_t_{n}") for n, v in vals.items()])
+    w_blk = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, blk, *[
+        F.coalesce(F.sum(f"_h_t_{n}").over(w_blk), F.lit(0)).alias(f"_h_o_{n}") for n in vals])
 
-    joined = rows.join(offsets, on=[*keys, *blks], how="left")
+    joined = rows.join(offsets, on=[*keys, blk], how="left")
     result = joined.withColumns({
         n: F.when(null_key, F.lit(None)).otherwise(F.col(f"_h_in_{n}") + F.coalesce(F.col(f"_h_o_{n}"), F.lit(0)))
         for n in vals})
     return result.select(*df.columns, *[n for n in vals if n not in df.columns])
 
 
-def prior_means(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column],
+def prior_means(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                 values: Mapping[str, Column], min_obs: int = 1, count_suffix: str | None = None,
                 totals: Mapping[str, Column] | None = None) -> DataFrame:
     """Add, per value, the mean of the entity's earlier non-null values.
@@ -161,7 +147,7 @@ def prior_means(df: DataFrame, keys: Sequence[str], order: Sequence[Column], blo
     return out.drop(*[m for m in measures if m not in (totals or {})])
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column],
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                   name: str = "_h_pos") -> DataFrame:
     """Add the 0-based position of each row within its entity (NULL for a null key)."""
     return prior_totals(df, keys, order, block, {name: F.lit(1)})
@@ -200,7 +186,7 @@ def trailing(df: DataFrame, keys: Sequence[str], position: str,
     return d.drop("_h_copy", "_h_chunk")
 
 
-def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column],
+def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                     columns: Mapping[str, Column], position: str | None = None) -> DataFrame:
     """Add the previous row's value of each column within the entity (NULL on the first row).
 
@@ -222,7 +208,7 @@ def ewma_chunk_rows(decay: float) -> int:
     return max(1, int(20.0 / math.log10(1.0 / decay)))
 
 
-def prior_ewma(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column],
+def prior_ewma(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                value: Column, out: str, span: float = 10.0) -> DataFrame:
     """Exponentially weighted mean of the entity's earlier non-null values, newest weighted most.
 
@@ -261,7 +247,7 @@ def prior_ewma(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
 
 def trailing_days_load(df: DataFrame, keys: Sequence[str], order: Sequence[Column], date_col: str,
                        value: Column, out: str, days: int = 3, position: str | None = None,
-                       within_day: Sequence[Column] = ()) -> DataFrame:
+                       block: Column | None = None) -> DataFrame:
     """Previous-row load over the last ``days`` days.
 
     Each row takes the previous row's value of its entity (lag 1; NULL or none counts 0). ``out``
@@ -271,19 +257,18 @@ def trailing_days_load(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     Computed without an entity-wide window: two earlier whole days come from a per-entity,
     per-day total table, and the row's own day from a running sum within that day. ``position``
-    names an existing :func:`with_position` column of the same keys and order, if any. ``within_day``
-    holds the levels of nested blocks inside a day, for entities with very many rows on one day.
+    names an existing :func:`with_position` column of the same keys and order, if any. With ``block``
+    a busy day's own running sum is cut into blocks as well.
     """
     keys = list(keys)
-    block = [day_block(F.col(date_col)), *within_day]
-    d = previous_values(df, keys, order, block, {"_h_prev": value}, position)
+    d = previous_values(df, keys, order, day_block(F.col(date_col)) if block is None else block, {"_h_prev": value}, position)
     d = d.withColumn("_h_lag", F.coalesce(F.col("_h_prev").cast("double"), F.lit(0.0)))
     d = d.withColumn("_h_day", F.unix_date(F.col(date_col).cast("date")))
-    if within_day:
-        d = prior_totals(d, [*keys, "_h_day"], order, within_day, {"_h_today": F.col("_h_lag")}, inclusive=True)
-    else:
+    if block is None:
         w_day = Window.partitionBy(*keys, "_h_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         d = d.withColumn("_h_today", F.sum("_h_lag").over(w_day))
+    else:
+        d = prior_totals(d, [*keys, "_h_day"], order, block, {"_h_today": F.col("_h_lag")}, inclusive=True)
     per_day = d.where(F.col("_h_day").isNotNull()).groupBy(*keys, "_h_day").agg(F.sum("_h_lag").alias("_h_dt"))
     w_prev = Window.partitionBy(*keys).orderBy("_h_day").rangeBetween(-(days - 1), -1)
     per_day = per_day.select(*keys, "_h_day", F.coalesce(F.sum("_h_dt").over(w_prev), F.lit(0.0)).alias("_h_before"))
@@ -293,7 +278,7 @@ def trailing_days_load(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return d.select(*df.columns, out)
 
 
-def smoothed_rate(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column],
+def smoothed_rate(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                   success: Column, out: str, prior_weight: float = 5.0, prior_rate: float = 0.5) -> DataFrame:
     """(earlier successes + prior_rate * prior_weight) / (earlier rows + prior_weight).
 
@@ -306,7 +291,7 @@ def smoothed_rate(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     return d.drop("_h_wins", "_h_n")
 
 
-def gap_days(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column | Sequence[Column], date_col: Column,
+def gap_days(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, date_col: Column,
              out: str, default: int = 5, low: int = 0, high: int = 15) -> DataFrame:
     """Days of rest since the entity's previous row: date difference minus 1.
 

@@ -4,8 +4,8 @@ The same operators that build per-team and per-player pre-game features work for
 stream; these jobs run them over an ``events`` table with the user as the entity. Within a user,
 rows are ordered by timestamp (nulls last), then event id, then value (nulls first).
 
-One user may have a large share of all events on a single day. So running totals are split into
-seconds within days, or into ranges of ids where the events have no time or are taken in id order.
+One user may have a large share of all events, even on a single day. So the events are first cut into
+even blocks along each user's history, and no task holds more than one block of a user.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from dugout.operators import history as H
 from dugout.operators.splits import time_split
 from dugout.sources.tables import read_raw
 
-# Ids per block, outermost level first, where events are split by id.
-ID_BLOCKS = (1_000_000, 1_000)
+# Column with the block of each event.
+BLOCK = "_block"
 
 
 def event_order() -> list[F.Column]:
@@ -35,18 +35,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "events")
 
 
-def _within_day() -> F.Column:
-    by_id = H.number_block(F.col("event_id"), ID_BLOCKS[-1])
-    return F.coalesce(H.second_block(F.col("ts")), by_id)
-
-
-def _time_blocks() -> list[F.Column]:
-    return [H.day_block(F.col("ts")), _within_day()]
-
-
 def build_events_prior_ewma(events: DataFrame, span: float = 10.0) -> DataFrame:
     """Per user, exponentially weighted mean of earlier non-null values (newest weighted most)."""
-    out = H.prior_ewma(events, ["user_id"], event_order(), _time_blocks(), F.col("value"), "ewma", span=span)
+    rows = H.with_range_block(events, ["user_id"], event_order(), BLOCK)
+    out = H.prior_ewma(rows, ["user_id"], event_order(), F.col(BLOCK), F.col("value"), "ewma", span=span)
     return out.select("event_id", "user_id", "ts", "value", "ewma")
 
 
@@ -56,9 +48,8 @@ def events_prior_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_trailing_days_load(events: DataFrame, days: int = 3) -> DataFrame:
     """Per user, previous-row values summed over rows of the last ``days`` days up to this row."""
-    rows = events.withColumn("_d", F.to_date("ts"))
-    out = H.trailing_days_load(rows, ["user_id"], event_order(), "_d", F.col("value"), "load", days=days,
-                               within_day=[_within_day()])
+    rows = H.with_range_block(events.withColumn("_d", F.to_date("ts")), ["user_id"], event_order(), BLOCK)
+    out = H.trailing_days_load(rows, ["user_id"], event_order(), "_d", F.col("value"), "load", days=days, block=F.col(BLOCK))
     return out.select("event_id", "user_id", "ts", "value", "load")
 
 
@@ -68,7 +59,8 @@ def events_trailing_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_smoothed_rate(events: DataFrame) -> DataFrame:
     """Per user and event type, smoothed share of earlier events with a positive value."""
-    out = H.smoothed_rate(events, ["user_id", "event_type"], event_order(), _time_blocks(),
+    rows = H.with_range_block(events, ["user_id", "event_type"], event_order(), BLOCK)
+    out = H.smoothed_rate(rows, ["user_id", "event_type"], event_order(), F.col(BLOCK),
                           F.when(F.col("value") > 0, F.lit(1)).otherwise(F.lit(0)), "rate")
     return out.select("event_id", "user_id", "event_type", "ts", "rate")
 
@@ -79,7 +71,8 @@ def events_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_prior_mean(events: DataFrame, min_obs: int = 5) -> DataFrame:
     """Per user, mean of earlier non-null values once at least ``min_obs`` exist; earlier row count."""
-    rows = H.prior_means(events, ["user_id"], event_order(), _time_blocks(), {"prior_mean": F.col("value")},
+    rows = H.with_range_block(events, ["user_id"], event_order(), BLOCK)
+    rows = H.prior_means(rows, ["user_id"], event_order(), F.col(BLOCK), {"prior_mean": F.col("value")},
                          min_obs=min_obs, totals={"prior_count": F.lit(1)})
     return rows.select("event_id", "user_id", "ts", F.col("prior_count").cast("int"), "prior_mean")
 
@@ -90,8 +83,8 @@ def events_prior_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_events_trailing_sum(events: DataFrame, rows_back: int = 10) -> DataFrame:
     """Per user in id order, sum of non-null values of the previous ``rows_back`` rows."""
-    blocks = [H.number_block(F.col("event_id"), width) for width in ID_BLOCKS]
-    rows = H.with_position(events, ["user_id"], id_order(), blocks, "_pos")
+    rows = H.with_range_block(events, ["user_id"], id_order(), BLOCK)
+    rows = H.with_position(rows, ["user_id"], id_order(), F.col(BLOCK), "_pos")
     rows = H.trailing(rows, ["user_id"], "_pos", {"trailing10": (rows_back, F.sum("value"))})
     return rows.select("event_id", "user_id", "value", "trailing10")
 
@@ -103,7 +96,8 @@ def events_trailing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_events_gap_days(events: DataFrame) -> DataFrame:
     """Per user, days of rest since the previous event (default 5, clipped to 0..15)."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    out = H.gap_days(rows, ["user_id"], event_order(), _time_blocks(), F.col("ts"), "gap")
+    rows = H.with_range_block(rows, ["user_id"], event_order(), BLOCK)
+    out = H.gap_days(rows, ["user_id"], event_order(), F.col(BLOCK), F.col("ts"), "gap")
     return out.select("event_id", "user_id", "ts", "gap")
 
 

@@ -152,26 +152,24 @@ def test_smoothed_rate_and_gap_days(events):
 
 
 def test_a_busy_day_is_split_with_equal_results(spark):
-    """One user with most rows on one day: nested blocks spread them and change no value."""
+    """One user with most rows on one day: even blocks spread them over tasks and change no value."""
     rnd = random.Random(3)
     rows = [(i, "a", dt.date(2024, 3, 5), float(rnd.randint(-3, 20)) if i % 7 else None) for i in range(600)]
-    rows += [(600 + i, rnd.choice(["a", "b", None]), rnd.choice([None, dt.date(2024, 3, 4), dt.date(2024, 3, 6)]), 2.0) for i in range(90)]
+    rows += [(600 + i, rnd.choice(["a", "b", None]), rnd.choice([None, dt.date(2024, 3, 4), dt.date(2024, 3, 6)]), 2.0)
+             for i in range(90)]
     df = spark.createDataFrame(rows, SCHEMA)
-    whole = H.day_block(F.col("date"))
-    within = [H.number_block(F.col("id"), 100), H.number_block(F.col("id"), 10)]
-
-    def figures(block, within_day):
-        out = H.prior_means(df, ["user"], _order(), block, {"m": F.col("value")}, totals={"n": F.lit(1)})
-        out = H.prior_ewma(out, ["user"], _order(), block, F.col("value"), "e")
-        out = H.gap_days(out, ["user"], _order(), block, F.col("date"), "gap")
-        out = H.trailing_days_load(out, ["user"], _order(), "date", F.col("value"), "load", within_day=within_day)
-        return {r["id"]: r for r in out.collect()}
-
-    one_level, nested = figures(whole, ()), figures([whole, *within], within)
-    assert len(one_level) == len(nested) == len(rows)
-    for key, want in one_level.items():
-        got = nested[key]
-        assert (got["n"], got["gap"]) == (want["n"], want["gap"])
-        assert all(_close(got[c], want[c]) for c in ("m", "e", "load")), (got, want)
-    seen = {r[0]: i for i, r in enumerate(_ordered(rows)["a"])}
-    assert {key: nested[key]["n"] for key in seen} == seen
+    cut = H.with_range_block(df, ["user"], _order(), "block", blocks=8)
+    busy = cut.where((F.col("user") == "a") & (F.col("date") == "2024-03-05")).groupBy("block").count().collect()
+    assert len(busy) >= 5 and max(r["count"] for r in busy) < 250
+
+    figures = {
+        "m": lambda d, b: H.prior_means(d, ["user"], _order(), b, {"m": F.col("value")}),
+        "e": lambda d, b: H.prior_ewma(d, ["user"], _order(), b, F.col("value"), "e"),
+        "gap": lambda d, b: H.gap_days(d, ["user"], _order(), b, F.col("date"), "gap"),
+    }
+    for name, figure in figures.items():
+        want, got = _collect(figure(df, H.day_block(F.col("date"))), name), _collect(figure(cut, F.col("block")), name)
+        assert want.keys() == got.keys() and all(_close(got[k], want[k]) for k in want), name
+    load = lambda d, **kw: _collect(H.trailing_days_load(d, ["user"], _order(), "date", F.col("value"), "load", **kw), "load")
+    want, got = load(df), load(cut, block=F.col("block"))
+    assert want.keys() == got.keys() and all(_close(got[k], want[k]) for k in want)
