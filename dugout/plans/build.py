@@ -1,8 +1,9 @@
 """One run that rebuilds every base table, feature table, dataset and split from the raw tables.
 
 Tables are written as Parquet under ``out_dir`` (each overwritten as a whole); later tables are
-computed from the written earlier ones, so a failed run resumes cheaply and no query plan spans
-the whole pipeline. The train and test tables are written in date order. The returned summary
+computed from the written earlier ones, so no query plan spans the whole pipeline. Run again with the
+same ``out_dir``, only tables whose input files have changed since are written, and those that depend
+on them; so a failed run goes on where it stopped. The train and test tables are written in date order. The returned summary
 lists every written table with its row count.
 """
 

@@ -32,7 +32,7 @@ from dugout.plans.lineup import (BATTERY_FEATURES_SQL, LINEUP_FEATURES_SQL, ORDE
 from dugout.plans.pregame import BULLPEN_FEATURES_SQL, STARTER_FEATURES_SQL, TEAM_BATTING_FEATURES_SQL
 from dugout.plans.results import TEAM_GAME_RESULTS_SQL
 from dugout.session import work_path
-from dugout.sources.tables import read_raw, read_table, write_ordered, write_table
+from dugout.sources.tables import read_raw, read_table, write_if_changed, write_ordered, write_table
 
 STARTER_DIFFS = ["sp_weighted_fip", "sp_weighted_era", "sp_weighted_whip", "sp_weighted_kbb", "sp_rest_days",
                  "cur_ip_real_sum"]
@@ -85,6 +85,9 @@ class FeatureSet:
     needed and read back. That cuts the lineage at table boundaries: query plans stay small, a
     lost executor recomputes only from the last written table, and the written tables are the
     hand-off between the feature jobs and model training. ``work_dir=False`` keeps everything lazy.
+
+    In a folder named by the caller, tables of an earlier run stay as they are while the files that they
+    were made from are unchanged. A table that is written again has new files, so those built on it follow.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | bool | None = None):
@@ -92,6 +95,9 @@ class FeatureSet:
         self.data_dir = data_dir
         if work_dir is None:
             work_dir = work_path(spark, f"dugout-{uuid.uuid4().hex}")
+            self._write = write_table
+        else:
+            self._write = write_if_changed
         self.work_dir = work_dir or None
 
     def raw(self, name: str) -> DataFrame:
@@ -101,7 +107,7 @@ class FeatureSet:
         if not self.work_dir:
             return df
         path = f"{self.work_dir}/{name}"
-        write_table(df, path)
+        self._write(df, path)
         return read_table(self.spark, path)
 
     # Base tables ---------------------------------------------------------------------------
@@ -260,7 +266,8 @@ def write_train_test(split: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     tables = []
     for side in ("train", "test"):
         path = f"{out_dir}/{side}"
-        write_ordered(split.where(F.col("split") == side), path, [F.col("date"), F.col("game_id")])
+        write_if_changed(split.where(F.col("split") == side), path,
+                         lambda rows, to: write_ordered(rows, to, [F.col("date"), F.col("game_id")]))
         tables.append(read_table(spark, path))
     return tables[0], tables[1]
 

@@ -9,10 +9,14 @@ appended per batch by the streaming and incremental jobs.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dugout import __version__
 from dugout.schemas import RAW_SCHEMAS
 
 
@@ -45,6 +49,30 @@ def write_ordered(df: DataFrame, path: str, order: list) -> None:
     df.orderBy(*order).write.mode("overwrite").parquet(path)
 
 
+def input_digest(df: DataFrame) -> str:
+    """Digest of the paths, sizes and times of change of all files that ``df`` reads; no file is opened."""
+    paths = [unquote(p) for p in df.inputFiles()]
+    if not paths:
+        return "0"
+    files = df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    n, digest = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n}-{digest % (1 << 64):016x}"
+
+
+def write_if_changed(df: DataFrame, path: str, write: Callable[[DataFrame, str], None] = write_table) -> None:
+    """Write a table unless it stands at ``path`` already, made from the same files by the same library version.
+
+    A finished table is marked by an empty file in its own folder, which readers ignore. Overwriting the
+    table removes the mark first, so a table that a failed run left half-written is written again.
+    """
+    spark = df.sparkSession
+    mark = f"{path}/_made-by-{__version__}-from-{input_digest(df)}"
+    if not path_exists(spark, mark):
+        write(df, path)
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(hpath)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
