@@ -109,10 +109,14 @@ def fetch_month_batches(entries: DataFrame, staging: str) -> list[tuple[str, Dat
 UPSERT_COLUMNS = ["file_name", "game_key", "player_id", "fetched_at", "battingOrder", "t_code", "H", "IP", "ER", "NP"]
 
 
-def player_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the fetched entries into a fresh persistent table, one fetch month per batch."""
+def player_log_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the fetched entries into the persistent table in ``table_dir``, one fetch month per batch.
+
+    Batches that an earlier call has merged there are skipped, so a stopped or repeated call goes on where the last
+    one ended. Without ``table_dir``, a new table is begun under the checkpoint folder.
+    """
     root = work_path(spark, f"dugout-player-log-{uuid.uuid4().hex}")
-    table = player_log_table(spark, f"{root}/table")
+    table = player_log_table(spark, table_dir or f"{root}/table")
     for batch_id, batch in fetch_month_batches(read_raw(spark, data_dir, "player_day_entries"), f"{root}/staged"):
         apply_entry_batch(table, batch_id, batch)
     current = table.current()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from dugout.plans import ingest
 from dugout.plans.ingest import apply_entry_batch, merge_latest, player_log_table
 from dugout.sources.keyed_table import MergedTable
 
@@ -56,3 +59,19 @@ def test_unlogged_batch_is_redone(spark):
     assert table.current() is None
     assert table.apply("b0", entries)
     assert _rows(table.current()) == _rows(merge_latest(None, entries))
+
+
+def test_a_named_table_is_continued(spark, small_dir, tmp_path):
+    entries = pq.read_table(os.path.join(small_dir, "player_day_entries.parquet"))
+    for name, rows in (("some", entries.slice(0, len(entries) // 2)), ("all", entries)):
+        (tmp_path / name).mkdir()
+        pq.write_table(rows, tmp_path / name / "player_day_entries.parquet")
+    table_dir = str(tmp_path / "table")
+    latest = lambda df: sorted(map(tuple, df.select("file_name", "game_key", "fetched_at").collect()), key=str)
+
+    some = latest(ingest.player_log_upsert(spark, str(tmp_path / "some"), table_dir))
+    applied = ingest.player_log_table(spark, table_dir).applied()
+    assert latest(ingest.player_log_upsert(spark, str(tmp_path / "some"), table_dir)) == some
+    assert ingest.player_log_table(spark, table_dir).applied() == applied
+    both = latest(ingest.player_log_upsert(spark, str(tmp_path / "all"), table_dir))
+    assert both == latest(ingest.player_log_upsert(spark, small_dir)) and len(both) > len(some)
