@@ -47,9 +47,10 @@ _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[
 #: What any secret, plain or encoded, has at least; words that only look like base64 decode to less.
 _STRETCH = re.compile(r"[A-Za-z0-9+/_.=%\\-]{8}")
 
-#: Characters of a layer that are held at once, and how many of them are read again with the next ones.
+#: Characters of a layer that are held at once. An unfinished match of up to as many is held on to for the next ones.
 PIECE = 4 << 20
-OVERLAP = 1 << 16
+#: Characters or bytes that are looked at to tell what a passage holds.
+HEAD = 1 << 16
 #: Compressed bytes unpacked in one step: at most 32 MB come out.
 _STEP = 1 << 10
 
@@ -96,11 +97,11 @@ def unpacked(chunks: Iterator[bytes]) -> Iterator[bytes]:
                     return
                 rest[0] = rest[0] or more
                 step, rest[0] = rest[0][:_STEP], rest[0][_STEP:]
-                begin += step if len(begin) < OVERLAP else b""
+                begin += step if len(begin) < HEAD else b""
                 try:
                     new = unpacker.decompress(step)
                 except (zlib.error, zstandard.ZstdError):
-                    damaged.append(begin if len(begin) < OVERLAP else step)
+                    damaged.append(begin if len(begin) < HEAD else step)
                     return
                 if new:
                     yield new
@@ -178,9 +179,9 @@ def _from_base64(found: str) -> Decoded:
     starts = _starts(found)
     for start, end in zip(starts, [*starts[1:], len(found)]):
         texts, head = _content([found[start:end]]), ""
-        while len(head) < OVERLAP and (more := next(texts, None)) is not None:
+        while len(head) < HEAD and (more := next(texts, None)) is not None:
             head += more
-        if len(head) >= OVERLAP or _STRETCH.search(head) or head and "�" not in head and _legible(head.encode()):
+        if len(head) >= HEAD or _STRETCH.search(head) or head and "�" not in head and _legible(head.encode()):
             yield start, end, chain([head], texts)
 
 
@@ -241,7 +242,7 @@ def unwrap(pieces: Iterator[Piece], pattern: re.Pattern, decode: Callable[[str],
         if len(text) - stop <= PIECE:
             piece = _joined([_part(piece, stop), more])
             continue
-        stop += _starts(text[stop:stop + OVERLAP])[0]
+        stop += _starts(text[stop:stop + HEAD])[0]
         rest = [more]
 
         def run() -> Iterator[str]:
@@ -275,7 +276,7 @@ def _findings(pieces: Iterator[Piece], name: xxh3_128) -> Iterator[tuple[int, in
             name.update(more[0].encode("utf-8", "surrogatepass"))
             for part in (_VALUE, "\"'", " ", ":=", " ", "\"'", _VALUE):
                 at = len(text[:at].rstrip(part))
-        kept = max(at, len(text) - OVERLAP)
+        kept = max(at, len(text) - PIECE)
         yield from ((int(low[s]), kind, int(high[e - 1])) for kind, s, e in scan(text)
                     if e < len(text) or more is None or s < kept)
         piece = more and _joined([_part(piece, kept), more])

@@ -303,3 +303,11 @@ def test_mix_gives_small_sources_their_share(spark):
             F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
         assert len(taken) == count + 1
         assert all(abs(got - target) <= max(1, 0.01 * target) for target, got in taken.values())
+
+
+def test_secret_longer_than_what_is_read_ahead():
+    """A made-up password that goes on behind an encoded letter, where one piece of the decoded text ends."""
+    filler, value = "x " * (secrets.PIECE // 2), "w" * 100_000
+    text = f"{filler}password={value}%41{value} end"
+    assert secrets.secret_spans(text) == [("assign", len(filler), len(filler) + 9 + len(value), False),
+                                          ("assign", len(filler), len(text) - 4, True)]
