@@ -1,7 +1,6 @@
-"""Two-stage win-probability model on Spark MLlib.
+"""Two-stage win-probability model on Spark.
 
 Stage 1 stacks an L2 logistic regression and gradient-boosted trees, fitted on pre-game
 features, with a logistic meta-model trained on their walk-forward out-of-fold scores. Stage 2
-boosts on the stage 1 score plus lineup features. Every fit is a distributed MLlib job; the
-Python driver only loops over the five folds.
+boosts on the stage 1 score plus lineup features. Every fit is Spark work; the folds' fits run side by side.
 """
