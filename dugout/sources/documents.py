@@ -78,8 +78,10 @@ def objects(documents: DataFrame) -> DataFrame:
     Rows: path, folder, file, fetched_at, key, place in the list (null outside one) and the object as text.
     """
     updated = F.coalesce(F.element_at("content", "update_time").try_cast("timestamp_ntz"), "modified_at")
-    entries = documents.where("content is not null").select("path", "folder", "file", updated.alias("fetched_at"), "typed", F.explode("content").alias("key", "value"))
-    entries = entries.where(~F.col("key").isin(*METADATA_KEYS)).withColumn("kind", F.try_element_at("typed", F.col("key")))
+    # Each value takes only its own kind along: whole documents beside every value would grow with the square of their size.
+    held = F.transform(F.map_entries("content"), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"), F.try_element_at("typed", e["key"]).alias("kind")))
+    entries = documents.where("content is not null").select("path", "folder", "file", updated.alias("fetched_at"), F.inline(held))
+    entries = entries.where(~F.col("key").isin(*METADATA_KEYS))
     kept = ["path", "folder", "file", "fetched_at", "key"]
     single = entries.where(_is("OBJECT", F.col("value"), F.col("kind"))).select(*kept, F.lit(None).cast("int").alias("place"), F.col("value").alias("object"))
     kinds = F.coalesce(F.try_variant_get("kind", "$", "array<variant>"), F.array().cast("array<variant>"))
