@@ -173,3 +173,8 @@ def test_a_busy_day_is_split_with_equal_results(spark):
     load = lambda d, **kw: _collect(H.trailing_days_load(d, ["user"], _order(), "date", F.col("value"), "load", **kw), "load")
     want, got = load(df), load(cut, block=F.col("block"))
     assert want.keys() == got.keys() and all(_close(got[k], want[k]) for k in want)
+
+
+def test_a_season_of_daily_rows_has_few_blocks(spark):
+    days = spark.range(180).select(F.date_add(F.lit("2025-04-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    assert days.select(H.day_block(F.col("date"))).distinct().count() <= 4

@@ -3,11 +3,14 @@
 import re
 
 from dugout.plans import base
-from dugout.sources.tables import read_raw
+from dugout.schemas import RAW_SCHEMAS
 
 
-def test_unused_columns_are_not_shuffled(spark, small_dir):
-    logs = base.batter_logs_from_latest(base.latest_entries(read_raw(spark, small_dir, "player_day_entries")))
-    plan = logs.select("game_id", "player_id", "OPS")._jdf.queryExecution().optimizedPlan().toString()
-    read = re.findall(r"Project \[([^\]]*)\]\s+\S*\s*Relation", plan)[-1]
+def test_unused_columns_are_not_shuffled(spark, tmp_path):
+    entry = {"file_name": "7_2025", "game_key": "20250401", "battingOrder": "1", "OPS": 0.7}
+    spark.createDataFrame([tuple(entry.get(c) for c in RAW_SCHEMAS["player_day_entries"].names)], RAW_SCHEMAS["player_day_entries"]).write.parquet(f"{tmp_path}/entries")
+    logs = base.batter_logs_from_latest(base.latest_entries(spark.read.parquet(f"{tmp_path}/entries"))).select("game_id", "player_id", "OPS")
+    assert [tuple(r) for r in logs.collect()] == [("20250401", "7", 0.7)]
+    plan = logs._jdf.queryExecution().optimizedPlan().toString()
+    read = re.findall(r"Project \[([^\]]*)\]", plan)[-1]
     assert "OPS" in read and "WHIP" not in read and "SLG" not in read
