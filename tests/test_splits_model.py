@@ -145,3 +145,16 @@ def test_release_fits_unpersists(spark):
     M._FITS[("test",)] = {"oof": (None, cached, cached)}
     M.release_fits()
     assert not M._FITS and not cached.is_cached
+
+
+def test_logistic_fit_gathers_small_partitions(spark):
+    # Made-up rows spread over far more partitions than they fill.
+    rows = spark.range(400).select(F.array(F.col("id") % 7 + 0.0).alias("pregame"), (F.col("id") % 7 > F.col("id") % 5).cast("int").alias("y"))
+    spread = rows.repartition(40).cache()
+    spark.sparkContext.setJobGroup("small-fit", "small fit")
+    M.fit_logistic(spread)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("small-fit") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spread.unpersist()
+    assert {s.numTasks for s in stages if s and "LossFunction" in s.name} == {1}
