@@ -13,6 +13,7 @@ from dugout.operators import history as H
 from dugout.plans.base import batter_game_logs, game_index, lineups_flat, starter_logs
 from dugout.plans.datasets import attach_sides
 from dugout.plans.pregame import by_date, dated_logs
+from dugout.sources.tables import written_once
 
 RECENT_STARTS = 3
 RBI_DAYS = 30
@@ -63,7 +64,8 @@ def build_plate_discipline(games: DataFrame, lineups: DataFrame, batters: DataFr
 def batter_plate_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, both sides' walk and strikeout rates before the game."""
     games = game_index(spark, data_dir)
-    sides = build_plate_discipline(games, lineups_flat(spark, data_dir), batter_game_logs(spark, data_dir))
+    logs = written_once(batter_game_logs(spark, data_dir).select("game_id", "player_id", "PA", "BB", "SO"), "batter-logs")
+    sides = build_plate_discipline(games, lineups_flat(spark, data_dir), logs)
     return with_differences(games, sides, ["bb_rate", "k_rate"])
 
 
