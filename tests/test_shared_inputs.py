@@ -1,8 +1,12 @@
 """Tables that a history reads several times are written once, so no reading does the work before them again."""
 
+import time
+from threading import Barrier
+
 import pytest
 
-from dugout.plans import lineup, pregame, recent_inputs
+from dugout.plans import base, lineup, pregame, recent_inputs, results
+from dugout.plans.datasets import FeatureSet
 
 
 @pytest.mark.parametrize("job, written", [
@@ -15,3 +19,21 @@ def test_player_entries_are_read_once(spark, small_dir, job, written):
     files = job(spark, small_dir).inputFiles()
     assert any(written in f for f in files)
     assert not any("player_day_entries" in f for f in files)
+
+
+def test_tables_are_built_side_by_side_and_once(spark, tmp_path, monkeypatch):
+    fs, both, written = FeatureSet(spark, str(tmp_path), work_dir=False), Barrier(2, timeout=30), []
+
+    def keep(name, df):
+        written.append(name)
+        if name != "game_index":
+            both.wait()  # passes only when both features are being built
+        return df
+
+    monkeypatch.setattr(fs, "_keep", keep)
+    for build in ("build_recent_form_features", "build_context_features"):
+        monkeypatch.setattr(results, build, lambda games: games)
+    monkeypatch.setattr(base, "build_game_index", lambda schedule: time.sleep(0.2) or schedule)
+    monkeypatch.setattr(fs, "raw", lambda name: name)
+    assert fs.together("recent_form", "context") == ["game_schedule", "game_schedule"]
+    assert sorted(written) == ["context_features", "game_index", "recent_form_features"]
