@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.plans.base import REGULAR_SEASON, last_by, player_id_of_file
+from dugout.plans.base import REGULAR_SEASON, newest, player_id_of_file
 from dugout.session import work_path
 from dugout.sources.documents import landed_documents, landed_files, parsed, records
 from dugout.sources.keyed_table import MergedTable
@@ -72,11 +72,11 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Latest fetch per (file_name, game_key) over a stored table and a new batch.
 
     Keeping the greatest fetch is associative, commutative and idempotent, so any batching,
-    arrival order or repeated batch gives the same table.
+    arrival order or repeated batch gives the same table. Rows tying on the fetch are told apart by the other columns.
     """
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
     payload = [c for c in rows.columns if c not in ENTRY_KEYS]
-    return last_by(rows, ENTRY_KEYS, ["fetched_at"], payload).select(*rows.columns)
+    return newest(rows, ENTRY_KEYS, ["fetched_at", *[c for c in payload if c != "fetched_at"]])
 
 
 def player_log_table(spark: SparkSession, root: str) -> MergedTable:

@@ -2,7 +2,9 @@
 
 import re
 
-from dugout.plans import base
+import pytest
+
+from dugout.plans import base, ingest
 from dugout.schemas import RAW_SCHEMAS
 
 
@@ -16,9 +18,10 @@ def test_unused_columns_are_not_shuffled(spark, tmp_path):
     assert "OPS" in read and "WHIP" not in read and "SLG" not in read
 
 
-def test_input_is_not_sorted_before_the_shuffle(spark, tmp_path):
+@pytest.mark.parametrize("latest", [base.latest_entries, lambda rows: ingest.merge_latest(None, rows)])
+def test_input_is_not_sorted_before_the_shuffle(spark, tmp_path, latest):
     entry = {"file_name": "7_2025", "game_key": "20250401", "OPS": 0.7}
     spark.createDataFrame([tuple(entry.get(c) for c in RAW_SCHEMAS["player_day_entries"].names)], RAW_SCHEMAS["player_day_entries"]).write.parquet(f"{tmp_path}/entries")
-    plan = base.latest_entries(spark.read.parquet(f"{tmp_path}/entries"))._jdf.queryExecution().sparkPlan().toString()
-    ranking, _, before = plan.partition("RebalancePartitions" if "RebalancePartitions" in plan else "Exchange rangepartitioning")
+    plan = latest(spark.read.parquet(f"{tmp_path}/entries"))._jdf.queryExecution().executedPlan().toString()
+    ranking, _, before = plan.partition("Exchange rangepartitioning")
     assert "Window" in ranking and before and "Sort" not in before and "WindowGroupLimit" not in before
