@@ -23,5 +23,5 @@ def test_input_is_not_sorted_before_the_shuffle(spark, tmp_path, latest):
     entry = {"file_name": "7_2025", "game_key": "20250401", "OPS": 0.7}
     spark.createDataFrame([tuple(entry.get(c) for c in RAW_SCHEMAS["player_day_entries"].names)], RAW_SCHEMAS["player_day_entries"]).write.parquet(f"{tmp_path}/entries")
     plan = latest(spark.read.parquet(f"{tmp_path}/entries"))._jdf.queryExecution().executedPlan().toString()
-    ranking, _, before = plan.partition("Exchange rangepartitioning")
+    ranking, _, before = plan.partition("Exchange hashpartitioning")
     assert "Window" in ranking and before and "Sort" not in before and "WindowGroupLimit" not in before
