@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators import history as H
-from dugout.plans import lineup, pregame, priors, results
+from dugout.plans import lineup, pregame, priors, results, upcoming
 from dugout.plans.datasets import FeatureSet
 from dugout.plans.upcoming import (BATTING_VALUES, BULLPEN_VALUES, LINEUP_VALUES, STARTER_VALUES, _like, _sides, build_upcoming_features,
                                    build_upcoming_games, build_upcoming_lineup_features)
@@ -79,6 +79,15 @@ def test_lineup_values_are_those_of_a_played_game(fs, games):
     assert same(by_game(build_upcoming_lineup_features(fs, game))[teams.game_id], own)
 
 
+def test_only_players_of_upcoming_lineups_are_looked_up(fs, games, monkeypatch):
+    written = {}
+    monkeypatch.setattr(upcoming, "written_once", lambda df, name: written.setdefault(name, df.cache()))
+    build_upcoming_lineup_features(fs, games)
+    players = lambda df: {r.player_id for r in df.select("player_id").distinct().collect()}
+    listed = players(fs.lineups.where("is_starting").join(games, "game_id", "left_semi"))
+    assert players(written["upcoming-lines"]) == listed < players(fs.lineups.where("is_starting"))
+
+
 def test_trial_rows_see_history_but_not_each_other(spark):
     history = spark.createDataFrame([("a", d, float(d)) for d in (1, 2, 4, 6)], "k string, d int, x double")
     trials = spark.createDataFrame([("a", 0), ("a", 3), ("a", 3), ("a", 5), ("a", 9), ("b", 1)], "k string, d int")
